@@ -114,7 +114,12 @@ def profile_table(df: DataFrame, label: str, out_dir: str | None = None) -> Data
     corr = correlation_with_target(df, label, numeric).select(
         "column_name", F.when(F.col("column_name") == label, F.lit(1.0)).otherwise(F.col("correlation")).alias("corr_sale_price")
     )
-    profile = profile_of(df).join(corr, "column_name", "left").orderBy("position")
+    profile = (
+        profile_of(df)
+        .join(corr, "column_name", "left")
+        .select("position", "column_name", "data_type", "type_class", "n_null", "n_distinct", "corr_sale_price")
+        .orderBy("position")
+    )
     if out_dir is not None:
         write_parquet(shape_of(df), f"{out_dir}/shape")
         write_parquet(matrix_of(df, numeric), f"{out_dir}/correlation_matrix")
