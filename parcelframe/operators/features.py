@@ -50,14 +50,15 @@ def assemble_features(
     the job on the first such row, as a vector assembler does by default.
     """
     if on_invalid == "skip":
-        df = complete_rows(df, features)
-    elif on_invalid == "error":
+        return complete_rows(df, features).withColumn(output, feature_array(features))
+    if on_invalid == "error":
         bad = F.lit(False)
         for c in features:
             col = F.col(quoted(c))
             bad = bad | col.isNull() | F.isnan(col.cast("double"))
-        df = df.withColumn("__invalid", F.when(bad, F.raise_error(F.lit("a feature is NULL or NaN"))).otherwise(F.lit(0))).drop("__invalid")
-    elif on_invalid != "keep":
+        checked = F.when(bad, F.raise_error(F.lit("a feature is NULL or NaN"))).otherwise(feature_array(features))
+        return df.withColumn(output, checked)
+    if on_invalid != "keep":
         raise ValueError("on_invalid must be 'skip', 'keep' or 'error'")
     return df.withColumn(output, feature_array(features))
 
