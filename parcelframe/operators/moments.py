@@ -88,10 +88,72 @@ class Moments:
         return Moments(n, mean, comoment / n)
 
 
+def _centred_sums(cols: list[str], means: list[float]) -> list[Column]:
+    """Sums of products of deviations from known means (upper triangle)."""
+    d = [F.col(quoted(c)).cast("double") - F.lit(float(m)) for c, m in zip(cols, means)]
+    return [F.sum(d[i] * d[j]).alias(_cov_name(i, j)) for i in range(len(cols)) for j in range(i, len(cols))]
+
+
 def collect_moments(df: DataFrame, cols: list[str]) -> Moments:
-    """Moments of ``cols`` over all rows of ``df``: one global aggregate, one row to the driver."""
-    row = df.agg(*moment_columns(cols)).first().asDict()
-    return Moments.from_row(row, len(cols))
+    """Moments of ``cols`` over all rows of ``df`` (rows should already be complete).
+
+    Two global aggregates, each returning one row to the driver: counts and
+    means first, then sums of products of deviations from those means.
+    Centring before multiplying keeps the sums free of cancellation however
+    large the values and the row count, and plain sums are far cheaper per
+    row than the streaming covariance aggregates.
+    """
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(quoted(c)).cast("double")).alias(_mean_name(i)) for i, c in enumerate(cols)]).first()
+    n = int(first["n"])
+    means = [first[_mean_name(i)] for i in range(len(cols))]
+    if n == 0:
+        return Moments(0, np.full(len(cols), np.nan), np.full((len(cols), len(cols)), np.nan))
+    sums = df.agg(*_centred_sums(cols, means)).first().asDict()
+    cov = np.zeros((len(cols), len(cols)))
+    for i in range(len(cols)):
+        for j in range(i, len(cols)):
+            cov[i, j] = cov[j, i] = sums[_cov_name(i, j)] / n
+    return Moments(n, np.array(means, dtype=float), cov)
+
+
+def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, max_groups: int = 64) -> dict:
+    """Moments per value of ``group``, for a small number of groups, in two passes.
+
+    The first pass returns counts and means per group; when there are at most
+    ``max_groups`` groups, the second pass sums centred products per group
+    with each group's means inlined as literals.  With more groups it falls
+    back to one pass of streaming covariance aggregates.
+    """
+    firsts = (
+        df.groupBy(quoted(group))
+        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(quoted(c)).cast("double")).alias(_mean_name(i)) for i, c in enumerate(cols)])
+        .limit(max_groups + 1)
+        .collect()
+    )
+    p = len(cols)
+    if len(firsts) > max_groups:
+        return {r[group]: Moments.from_row(r.asDict(), p) for r in grouped_moments(df, cols, [group]).collect()}
+    mean_of = {r[group]: [r[_mean_name(i)] for i in range(p)] for r in firsts}
+    g = F.col(quoted(group))
+    centred = []
+    for i, c in enumerate(cols):
+        mean = None
+        for key, means in mean_of.items():
+            mean = (F.when(g == F.lit(key), F.lit(float(means[i]))) if mean is None else mean.when(g == F.lit(key), F.lit(float(means[i]))))
+        centred.append(F.col(quoted(c)).cast("double") - mean)
+    sums = df.groupBy(quoted(group)).agg(
+        *[F.sum(centred[i] * centred[j]).alias(_cov_name(i, j)) for i in range(p) for j in range(i, p)]
+    )
+    out = {}
+    counts = {r[group]: int(r["n"]) for r in firsts}
+    for r in sums.collect():
+        key, n = r[group], counts[r[group]]
+        cov = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                cov[i, j] = cov[j, i] = r[_cov_name(i, j)] / n
+        out[key] = Moments(n, np.array(mean_of[key], dtype=float), cov)
+    return out
 
 
 def correlation_from_moments(m: Moments) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.buckets import md5_bucket
 from parcelframe.operators.features import feature_array
-from parcelframe.operators.moments import Moments, complete_rows, grouped_moments
+from parcelframe.operators.moments import Moments, collect_grouped_moments, complete_rows
 from parcelframe.operators.regression import (
     LinearModel,
     coefficients,
@@ -190,8 +190,9 @@ N_FOLDS = 5
 def cross_validate_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold cross-validation with folds keyed by sale id.
 
-    One pass computes each fold's moments; each fold's training moments are
-    the merge of the other four, so the five fits cost no further scan.  A
+    Two grouped passes compute each fold's moments; each fold's training
+    moments are the merge of the other four, so the five fits cost no
+    further scan.  A
     second pass scores every row with its fold's model (a five-row table,
     broadcast) and aggregates the errors per fold.
     """
@@ -199,10 +200,7 @@ def cross_validate_price_model(spark: SparkSession, folder: str) -> DataFrame:
     features = model_features(refined)
     rows = model_rows(refined, features).withColumn("fold", (md5_bucket(ID_COLUMN) % N_FOLDS).cast("int"))
     p = len(features)
-    per_fold = {
-        r["fold"]: Moments.from_row(r.asDict(), p + 1)
-        for r in grouped_moments(rows, features + [LABEL_COLUMN], ["fold"]).collect()
-    }
+    per_fold = collect_grouped_moments(rows, features + [LABEL_COLUMN], "fold")
     empty = Moments(0, [0.0] * (p + 1), None)
     params = []
     for k in range(N_FOLDS):
