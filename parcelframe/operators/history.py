@@ -41,12 +41,15 @@ def upsert_latest(current: DataFrame, changes: DataFrame, key: str = "Id", order
 
 
 def version_history(df: DataFrame, key: str = "Id", order: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
-    """Each distinct version with ``valid_to`` (next version's time) and ``is_current``."""
+    """Each distinct version with ``valid_to`` (next version's time) and ``is_current``.
+
+    Columns: key, source file, time, valid_to, is_current.
+    """
     versions = df.select(quoted(key), *order).distinct()
     w = Window.partitionBy(quoted(key)).orderBy(*[F.col(c) for c in order])
     nxt = F.lead(F.col(order[0])).over(w)
     return versions.select(
-        quoted(key), *order, nxt.alias("valid_to"), F.lead(F.lit(1)).over(w).isNull().alias("is_current")
+        quoted(key), *reversed(order), nxt.alias("valid_to"), F.lead(F.lit(1)).over(w).isNull().alias("is_current")
     )
 
 

@@ -13,7 +13,7 @@ QUALIFY row_number() OVER (PARTITION BY Id ORDER BY recorded_at DESC, source_fil
 
 VERSION_INTERVALS_SQL = """
 WITH v AS (SELECT DISTINCT Id, recorded_at, source_file FROM house_records)
-SELECT Id, recorded_at, source_file,
+SELECT Id, source_file, recorded_at,
        lead(recorded_at) OVER (PARTITION BY Id ORDER BY recorded_at, source_file) AS valid_to,
        lead(recorded_at) OVER (PARTITION BY Id ORDER BY recorded_at, source_file) IS NULL
          AND row_number() OVER (PARTITION BY Id ORDER BY recorded_at DESC, source_file DESC) = 1 AS is_current
