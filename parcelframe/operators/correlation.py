@@ -35,23 +35,57 @@ def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
     return matrix.select(F.col("column_name").alias("column_x"), F.inline(cells))
 
 
-def pairwise_correlation_aggregates(target: str, cols: list[str]) -> list:
-    """Per column: pair count and correlation with ``target`` over rows where both are valid."""
+def _value(c: str):
+    return F.when(valid_number(c), F.col(quoted(c)).cast("double"))
+
+
+def pairwise_shifts(df: DataFrame, target: str, cols: list[str]) -> dict[str, float]:
+    """Mean of each column's valid values: the shifts that keep the pairwise sums well conditioned."""
+    row = df.agg(*[F.avg(_value(c)).alias(f"m{i}") for i, c in enumerate(cols + [target])]).first()
+    return {c: (row[f"m{i}"] or 0.0) for i, c in enumerate(cols + [target])}
+
+
+def pairwise_sum_aggregates(target: str, cols: list[str], shifts: dict[str, float]) -> list:
+    """Per column, over rows where it and ``target`` are both valid: count and shifted sums."""
     aggs = []
-    y_all = F.col(quoted(target)).cast("double")
     for i, c in enumerate(cols):
         both = valid_number(c) & valid_number(target)
-        x = F.when(both, F.col(quoted(c)).cast("double"))
-        y = F.when(both, y_all)
+        x = F.when(both, F.col(quoted(c)).cast("double") - F.lit(shifts[c]))
+        y = F.when(both, F.col(quoted(target)).cast("double") - F.lit(shifts[target]))
         aggs += [
             F.count_if(both).alias(f"n_pairs{i}"),
-            F.covar_pop(x, y).alias(f"cov{i}"),
-            F.var_pop(x).alias(f"vx{i}"),
-            F.var_pop(y).alias(f"vy{i}"),
+            F.sum(x).alias(f"sx{i}"),
+            F.sum(y).alias(f"sy{i}"),
+            F.sum(x * x).alias(f"sxx{i}"),
+            F.sum(y * y).alias(f"syy{i}"),
+            F.sum(x * y).alias(f"sxy{i}"),
         ]
     return aggs
 
 
+def pearson_from_sums(n, sx, sy, sxx, syy, sxy) -> float | None:
+    """Correlation from shifted sums; None below two pairs or with a zero variance."""
+    if not n or n < 2:
+        return None
+    cov = sxy / n - (sx / n) * (sy / n)
+    vx = sxx / n - (sx / n) ** 2
+    vy = syy / n - (sy / n) ** 2
+    if vx <= 0 or vy <= 0:
+        return None
+    return max(-1.0, min(1.0, cov / math.sqrt(vx * vy)))
+
+
+def pairwise_correlations(row, cols: list[str]) -> dict[str, tuple[int, float | None]]:
+    """``{column: (n_pairs, correlation)}`` from a row of ``pairwise_sum_aggregates``."""
+    return {
+        c: (
+            int(row[f"n_pairs{i}"]),
+            pearson_from_sums(row[f"n_pairs{i}"], row[f"sx{i}"], row[f"sy{i}"], row[f"sxx{i}"], row[f"syy{i}"], row[f"sxy{i}"]),
+        )
+        for i, c in enumerate(cols)
+    }
+
+
 def pearson_from_parts(n, cov, vx, vy):
     """Correlation column from pair count, covariance and variances; NULL when undefined."""
     r = cov / F.sqrt(vx * vy)
@@ -60,20 +94,17 @@ def pearson_from_parts(n, cov, vx, vy):
 
 
 def correlation_with_target(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
-    """Per column: n_pairs and its Pearson correlation with ``target`` (pairwise complete)."""
-    agg = df.agg(*pairwise_correlation_aggregates(target, cols))
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(c).alias("column_name"),
-                F.col(f"n_pairs{i}").alias("n_pairs"),
-                pearson_from_parts(F.col(f"n_pairs{i}"), F.col(f"cov{i}"), F.col(f"vx{i}"), F.col(f"vy{i}")).alias("correlation"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return agg.select(F.inline(cells))
+    """Per column: n_pairs and its Pearson correlation with ``target`` (pairwise complete).
+
+    Two global aggregates: each column's mean, then sums of values shifted by
+    those means over the rows where both values are valid.  The result has
+    one row per column and is assembled on the Spark driver.
+    """
+    shifts = pairwise_shifts(df, target, cols)
+    row = df.agg(*pairwise_sum_aggregates(target, cols, shifts)).first()
+    pairs = pairwise_correlations(row, cols)
+    rows = [(i + 1, c, pairs[c][0], pairs[c][1]) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "position int, column_name string, n_pairs bigint, correlation double")
 
 
 def rank_by_strength(corr: DataFrame) -> DataFrame:

@@ -70,10 +70,7 @@ def categorical_cardinality(df: DataFrame, cols: list[str] | None = None) -> Dat
     names = spark.createDataFrame([(i + 1, c) for i, c in enumerate(cols)], "position int, column_name string")
     if not cols:
         return names.select("column_name", F.lit(0).cast("bigint").alias("n_distinct"))
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quoted(c)).cast("string").alias("value")) for c in cols])).alias("p")
-    ).select("p.column_name", "p.value")
-    counts = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    counts = _column_value_pairs(df, cols).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     return (
         names.join(counts, "column_name", "left")
         .select("position", "column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
@@ -82,14 +79,31 @@ def categorical_cardinality(df: DataFrame, cols: list[str] | None = None) -> Dat
     )
 
 
+def _column_value_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(column_name, value)`` for every cell of the given columns (values as text)."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(quoted(c)).cast("string").alias("value")) for c in cols])
+    return df.select(F.explode(cells).alias("p")).select("p.column_name", "p.value")
+
+
 def approx_cardinality(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """``(column_name, approx_distinct)`` per string column from HyperLogLog++ sketches, one pass.
 
-    NULL is not counted; ``rsd`` is the relative standard deviation of the estimate.
+    Cells are unpivoted and sketched per column name, so each task keeps one
+    sketch per column and only sketches cross the shuffle.  NULL is not
+    counted; ``rsd`` is the relative standard deviation of the estimate.
     """
     cols = columns_of_class(df.schema, "categorical") if cols is None else cols
-    agg = df.agg(*[F.approx_count_distinct(F.col(quoted(c)), rsd).alias(f"approx_distinct{i}") for i, c in enumerate(cols)])
-    return _unpivot_row(agg, cols, ["approx_distinct"], ["bigint"]).drop("position")
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i + 1, c) for i, c in enumerate(cols)], "position int, column_name string")
+    if not cols:
+        return names.select("column_name", F.lit(0).cast("bigint").alias("approx_distinct"))
+    sketches = _column_value_pairs(df, cols).groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    return (
+        names.join(sketches, "column_name", "left")
+        .select("position", "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))
+        .orderBy("position")
+        .drop("position")
+    )
 
 
 def _valid(c: str) -> Column:

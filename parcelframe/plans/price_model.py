@@ -25,6 +25,7 @@ from parcelframe.operators.regression import (
 from parcelframe.operators.splitting import keyed_split_flag, random_split_flag
 from parcelframe.plans.inputs import house_records, model_features, refined_records
 from parcelframe.schema import ID_COLUMN, LABEL_COLUMN
+from parcelframe.session import checkpointed
 
 ACTUAL = "Actual_SalePrice"
 PREDICTED = "Predicted_SalePrice"
@@ -144,7 +145,9 @@ def train_evaluate_current_records(spark: SparkSession, folder: str) -> DataFram
 
     refined = refine_numeric_text(current_versions(house_records(spark, folder)))
     features = model_features(refined)
-    flagged = keyed_split_flag(model_rows(refined, features), ID_COLUMN)
+    rows = model_rows(refined, features).select(ID_COLUMN, *features, LABEL_COLUMN)
+    # One shuffle makes the current versions; the fit and the scoring read a checkpoint of them.
+    flagged = checkpointed(keyed_split_flag(rows, ID_COLUMN))
     return _train_evaluate(flagged, features)
 
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelframe.functions.names import quoted
+from parcelframe.functions.typeclass import type_class
 from parcelframe.operators.columns import numeric_columns
 from parcelframe.operators.correlation import (
     correlation_matrix as matrix_of,
     correlation_pairs as pairs_of,
     correlation_with_target,
+    pairwise_correlations,
+    pairwise_shifts,
+    pairwise_sum_aggregates,
     rank_by_strength,
 )
 from parcelframe.operators.profiling import (
@@ -21,7 +26,6 @@ from parcelframe.operators.profiling import (
     null_counts as nulls_of,
     null_counts_by_group,
     numeric_summary,
-    schema_frame,
     sentinel_counts,
     table_shape as shape_of,
 )
@@ -103,31 +107,58 @@ def na_sentinel_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sentinel_counts(house_records(spark, folder))
 
 
+PROFILE_SCHEMA = (
+    "position int, column_name string, data_type string, type_class string, "
+    "n_null bigint, n_distinct bigint, corr_sale_price double"
+)
+
+
 def profile_table(df: DataFrame, label: str, out_dir: str | None = None) -> DataFrame:
     """Per column: type, class, NULLs, distinct values (strings) and correlation with ``label``.
 
-    With ``out_dir`` the job also stores its parts as Parquet tables there:
-    ``shape`` (rows and columns per class), ``correlation_matrix``,
-    ``null_audit`` (one row) and ``cardinality``.
+    Distributed passes: column means; one aggregate for the row count, NULL
+    counts and the shifted sums behind each correlation with the label; one
+    de-duplication for distinct string values; and, when parts are stored,
+    the two moments passes of the correlation matrix.  Per-column results
+    (bounded by the number of columns) are assembled on the Spark driver.
+    With ``out_dir`` the job also stores ``shape``, ``correlation_matrix``,
+    ``null_audit`` (one row), ``cardinality`` and ``profile`` there.
     """
+    spark = df.sparkSession
+    cols = df.columns
     numeric = numeric_columns(df.schema)
-    corr = correlation_with_target(df, label, numeric).select(
-        "column_name", F.when(F.col("column_name") == label, F.lit(1.0)).otherwise(F.col("correlation")).alias("corr_sale_price")
-    )
-    profile = (
-        profile_of(df)
-        .join(corr, "column_name", "left")
-        .select("position", "column_name", "data_type", "type_class", "n_null", "n_distinct", "corr_sale_price")
-        .orderBy("position")
+    shifts = pairwise_shifts(df, label, numeric)
+    agg = df.agg(
+        F.count(F.lit(1)).alias("__n_rows"),
+        *[F.count_if(F.col(quoted(c)).isNull()).alias(f"__null{i}") for i, c in enumerate(cols)],
+        *pairwise_sum_aggregates(label, numeric, shifts),
+    ).first()
+    distinct = {r["column_name"]: r["n_distinct"] for r in cardinality_of(df).collect()}
+    corr = {c: v[1] for c, v in pairwise_correlations(agg, numeric).items()}
+    corr[label] = 1.0
+    rows = []
+    for i, f in enumerate(df.schema.fields):
+        cls = type_class(f.dataType)
+        rows.append(
+            (i + 1, f.name, f.dataType.simpleString(), cls, agg[f"__null{i}"], distinct.get(f.name), corr.get(f.name) if cls in ("integer", "floating") else None)
+        )
+    profile = spark.createDataFrame(rows, PROFILE_SCHEMA)
+    if out_dir is None:
+        return profile
+    classes = [r[3] for r in rows]
+    shape = spark.createDataFrame(
+        [(agg["__n_rows"], len(cols), classes.count("categorical"), classes.count("integer"), classes.count("floating"),
+          classes.count("integer") + classes.count("floating"))],
+        "n_rows bigint, n_columns int, n_categorical int, n_integer int, n_floating int, n_numeric int",
     )
-    if out_dir is not None:
-        write_parquet(shape_of(df), f"{out_dir}/shape")
-        write_parquet(matrix_of(df, numeric), f"{out_dir}/correlation_matrix")
-        write_parquet(nulls_of(df), f"{out_dir}/null_audit")
-        write_parquet(cardinality_of(df), f"{out_dir}/cardinality")
-        write_parquet(profile, f"{out_dir}/profile")
-        return read_parquet(df.sparkSession, f"{out_dir}/profile")
-    return profile
+    null_audit = spark.createDataFrame([tuple(agg[f"__null{i}"] for i in range(len(cols)))], ", ".join(f"{quoted(c)} bigint" for c in cols))
+    cardinality = spark.createDataFrame(list(distinct.items()), "column_name string, n_distinct bigint")
+    write_parquet(shape, f"{out_dir}/shape")
+    write_parquet(matrix_of(df, numeric), f"{out_dir}/correlation_matrix")
+    write_parquet(null_audit, f"{out_dir}/null_audit")
+    write_parquet(cardinality, f"{out_dir}/cardinality")
+    write_parquet(profile, f"{out_dir}/profile")
+    return read_parquet(spark, f"{out_dir}/profile")
 
 
 def profile_refined_table(spark: SparkSession, folder: str) -> DataFrame:

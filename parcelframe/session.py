@@ -55,6 +55,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df):
+    """``df`` written once to the shared checkpoint folder, with its lineage cut.
+
+    Used where several passes read a result that took a shuffle to make, so
+    the passes neither repeat the shuffle nor depend on executors staying up.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused folder path under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
