@@ -1,10 +1,12 @@
-"""First and second moments of numeric columns, in one distributed pass.
-
-Means and population covariances come from Spark's ``avg`` and ``covar_pop``
-aggregates, which combine per-partition partial results with numerically
-stable updates; a hot group is pre-aggregated on the map side before any
-shuffle.  The result is a p x p matrix per group, never the rows themselves.
-Correlation and least squares are both solved from these moments.
+"""First and second moments of numeric columns, in two distributed passes.
+
+Means come from Spark's ``avg``; covariances from sums of products of
+deviations from those means, which each task forms for its own rows as one
+NumPy matrix product and Spark adds up, so a hot group is reduced inside
+every task before anything moves.  Grouped moments for many groups use
+Spark's ``covar_pop`` aggregates.  The result is a p x p matrix per group,
+never the rows themselves.  Correlation and least squares are both solved
+from these moments.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,32 +91,63 @@ class Moments:
         return Moments(n, mean, comoment / n)
 
 
-def _centred_sums(cols: list[str], means: list[float]) -> list[Column]:
-    """Sums of products of deviations from known means (upper triangle)."""
-    d = [F.col(quoted(c)).cast("double") - F.lit(float(m)) for c, m in zip(cols, means)]
-    return [F.sum(d[i] * d[j]).alias(_cov_name(i, j)) for i in range(len(cols)) for j in range(i, len(cols))]
+def _centred_products(df: DataFrame, cols: list[str], means: list[list[float]], index: Column) -> DataFrame:
+    """Per group index, the count and sums of products of deviations from that group's means.
+
+    ``index`` gives each row's group as a position in ``means``.  Each task
+    multiplies its Arrow batches of centred values with NumPy (``X.T @ X``)
+    and emits one row per group it saw, holding the upper triangle of the
+    matrix; Spark then adds those rows up.  No input row crosses a shuffle
+    and only p(p+1)/2 numbers per group leave a task.
+    """
+    p = len(cols)
+    upper = np.triu_indices(p)
+    names = [_cov_name(i, j) for i in range(p) for j in range(i, p)]
+    xs = [f"__x{i}" for i in range(p)]
+    picked = [index.alias("__g"), *[F.col(quoted(c)).cast("double").alias(x) for c, x in zip(cols, xs)]]
+    centres = [np.asarray(m, dtype=float) for m in means]
+
+    def per_task(batches):
+        totals: dict = {}
+        for batch in batches:
+            for key, part in batch.groupby("__g", sort=False):
+                x = part[xs].to_numpy(dtype=float) - centres[int(key)]
+                n, sums = totals.get(int(key), (0, 0.0))
+                totals[int(key)] = (n + len(x), sums + (x.T @ x)[upper])
+        if totals:
+            out = pd.DataFrame([sums for _, sums in totals.values()], columns=names)
+            out.insert(0, "n", [n for n, _ in totals.values()])
+            out.insert(0, "__g", list(totals))
+            yield out
+
+    schema = ", ".join(["__g int", "n bigint"] + [f"{c} double" for c in names])
+    partials = df.select(*picked).mapInPandas(per_task, schema)
+    return partials.groupBy("__g").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names])
+
+
+def _covariance(row, n: int, p: int) -> np.ndarray:
+    cov = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            cov[i, j] = cov[j, i] = row[_cov_name(i, j)] / n
+    return cov
 
 
 def collect_moments(df: DataFrame, cols: list[str]) -> Moments:
     """Moments of ``cols`` over all rows of ``df`` (rows should already be complete).
 
-    Two global aggregates, each returning one row to the driver: counts and
-    means first, then sums of products of deviations from those means.
+    Two global passes, each returning one row to the Spark driver: counts
+    and means first, then sums of products of deviations from those means.
     Centring before multiplying keeps the sums free of cancellation however
-    large the values and the row count, and plain sums are far cheaper per
-    row than the streaming covariance aggregates.
+    large the values and the row count.
     """
     first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(quoted(c)).cast("double")).alias(_mean_name(i)) for i, c in enumerate(cols)]).first()
     n = int(first["n"])
     means = [first[_mean_name(i)] for i in range(len(cols))]
     if n == 0:
         return Moments(0, np.full(len(cols), np.nan), np.full((len(cols), len(cols)), np.nan))
-    sums = df.agg(*_centred_sums(cols, means)).first().asDict()
-    cov = np.zeros((len(cols), len(cols)))
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            cov[i, j] = cov[j, i] = sums[_cov_name(i, j)] / n
-    return Moments(n, np.array(means, dtype=float), cov)
+    sums = _centred_products(df, cols, [means], F.lit(0)).first()
+    return Moments(n, np.array(means, dtype=float), _covariance(sums, n, len(cols)))
 
 
 def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, max_groups: int = 64) -> dict:
@@ -121,8 +155,9 @@ def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, max_grou
 
     The first pass returns counts and means per group; when there are at most
     ``max_groups`` groups, the second pass sums centred products per group
-    with each group's means inlined as literals.  With more groups it falls
-    back to one pass of streaming covariance aggregates.
+    from per-task partial matrices.  With more groups it falls back to one
+    pass of streaming covariance aggregates, so no per-group table has to
+    reach the Spark driver.
     """
     firsts = (
         df.groupBy(quoted(group))
@@ -133,26 +168,19 @@ def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, max_grou
     p = len(cols)
     if len(firsts) > max_groups:
         return {r[group]: Moments.from_row(r.asDict(), p) for r in grouped_moments(df, cols, [group]).collect()}
-    mean_of = {r[group]: [r[_mean_name(i)] for i in range(p)] for r in firsts}
+    if not firsts:
+        return {}
+    keys = [r[group] for r in firsts]
     g = F.col(quoted(group))
-    centred = []
-    for i, c in enumerate(cols):
-        mean = None
-        for key, means in mean_of.items():
-            mean = (F.when(g == F.lit(key), F.lit(float(means[i]))) if mean is None else mean.when(g == F.lit(key), F.lit(float(means[i]))))
-        centred.append(F.col(quoted(c)).cast("double") - mean)
-    sums = df.groupBy(quoted(group)).agg(
-        *[F.sum(centred[i] * centred[j]).alias(_cov_name(i, j)) for i in range(p) for j in range(i, p)]
-    )
+    index = None
+    for k, key in enumerate(keys):
+        same = g.isNull() if key is None else g == F.lit(key)
+        index = F.when(same, F.lit(k)) if index is None else index.when(same, F.lit(k))
+    means = [[r[_mean_name(i)] for i in range(p)] for r in firsts]
     out = {}
-    counts = {r[group]: int(r["n"]) for r in firsts}
-    for r in sums.collect():
-        key, n = r[group], counts[r[group]]
-        cov = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                cov[i, j] = cov[j, i] = r[_cov_name(i, j)] / n
-        out[key] = Moments(n, np.array(mean_of[key], dtype=float), cov)
+    for r in _centred_products(df, cols, means, index).collect():
+        k, n = r["__g"], int(r["n"])
+        out[keys[k]] = Moments(n, np.array(means[k], dtype=float), _covariance(r, n, p))
     return out
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelframe.operators.cleaning import refine_records
 from parcelframe.operators.features import pick_features
 from parcelframe.schema import ID_COLUMN, LABEL_COLUMN
-from parcelframe.sources.files import read_table
+from parcelframe.sources.files import read_table, spread_scan
 
 HOUSE_RECORDS = "house_records"
 DROP_LINES = "csv_drop_lines"
@@ -17,7 +17,7 @@ NEIGHBORHOODS = "neighborhoods"
 
 def house_records(spark: SparkSession, folder: str) -> DataFrame:
     """Sale records as stored, one row per version received, repeats included."""
-    return read_table(spark, folder, HOUSE_RECORDS)
+    return spread_scan(read_table(spark, folder, HOUSE_RECORDS))
 
 
 def refined_records(spark: SparkSession, folder: str, keep_id: bool = False) -> DataFrame:

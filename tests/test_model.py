@@ -150,3 +150,26 @@ def test_grouped_fit_flags_collinear_groups(spark):
     pdf = df.filter("g = 'b'").toPandas()
     beta = _lstsq(pdf[["x1", "x2", "x3"]].to_numpy(), pdf.y.to_numpy())
     assert got["b"]["intercept"] == pytest.approx(beta[0]) and got["b"]["coefficients"] == pytest.approx(list(beta[1:]))
+
+
+def test_grouped_moments_match_numpy_with_null_and_hot_groups(spark):
+    from parcelframe.operators.moments import collect_grouped_moments, collect_moments
+
+    rng = np.random.default_rng(7)
+    # Group "a" holds most rows, one group is NULL, one group has a single row.
+    groups = ["a"] * 300 + ["b"] * 40 + [None] * 25 + ["c"]
+    x = rng.normal(1e6, 3.0, size=(len(groups), 3))
+    rows = [(g, *map(float, v)) for g, v in zip(groups, x)]
+    df = spark.createDataFrame(rows, "g string, x0 double, x1 double, x2 double").repartition(5)
+    cols = ["x0", "x1", "x2"]
+    per_group = collect_grouped_moments(df, cols, "g")
+    assert set(per_group) == {"a", "b", "c", None}
+    for key in per_group:
+        block = np.array([v for g, v in zip(groups, x) if g == key])
+        m = per_group[key]
+        assert m.n == len(block)
+        np.testing.assert_allclose(m.mean, block.mean(axis=0), rtol=1e-12)
+        np.testing.assert_allclose(m.cov, np.cov(block.T, bias=True).reshape(3, 3), rtol=1e-9, atol=1e-9)
+    whole = collect_moments(df, cols)
+    np.testing.assert_allclose(whole.cov, np.cov(x.T, bias=True), rtol=1e-9)
+    assert collect_grouped_moments(df.filter("x0 < 0"), cols, "g") == {}
