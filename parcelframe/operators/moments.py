@@ -153,11 +153,11 @@ def collect_moments(df: DataFrame, cols: list[str]) -> Moments:
 def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, max_groups: int = 64) -> dict:
     """Moments per value of ``group``, for a small number of groups, in two passes.
 
-    The first pass returns counts and means per group; when there are at most
-    ``max_groups`` groups, the second pass sums centred products per group
-    from per-task partial matrices.  With more groups it falls back to one
-    pass of streaming covariance aggregates, so no per-group table has to
-    reach the Spark driver.
+    The first pass returns counts and means per group; the second sums
+    centred products per group from per-task partial matrices.  Meant for a
+    handful of groups such as cross-validation folds: with more than
+    ``max_groups`` groups it raises, since per-group moments for many groups
+    belong in a DataFrame (``grouped_moments``), not on the Spark driver.
     """
     firsts = (
         df.groupBy(quoted(group))
@@ -167,7 +167,9 @@ def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, max_grou
     )
     p = len(cols)
     if len(firsts) > max_groups:
-        return {r[group]: Moments.from_row(r.asDict(), p) for r in grouped_moments(df, cols, [group]).collect()}
+        raise ValueError(
+            f"more than {max_groups} values of {group!r}; use grouped_moments, which keeps one row per group in Spark"
+        )
     if not firsts:
         return {}
     keys = [r[group] for r in firsts]
