@@ -137,3 +137,33 @@ def residuals_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("neighborhood")
         .agg(F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(err)).alias("mae"), F.avg(err).alias("mean_error"))
     )
+
+
+def price_per_area_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale price per square foot of living area per neighbourhood, over current sale versions.
+
+    Compares neighbourhoods on price for size: ``price_per_sqft`` is total
+    price over total living area (large homes weigh more), and
+    ``avg_price_per_sqft``, ``min_price_per_sqft`` and ``max_price_per_sqft``
+    describe the per-sale ratios.  Sales without a price or with no positive
+    living area are left out; unmatched neighbourhood text forms the NULL group.
+    """
+    current = current_versions(house_records(spark, folder)).filter(
+        F.col("SalePrice").isNotNull() & (F.col("LivingArea") > 0)
+    )
+    ratio = F.col("SalePrice").cast("double") / F.col("LivingArea").cast("double")
+    grouped = (
+        with_neighborhood(spark, folder, current)
+        .groupBy("neighborhood")
+        .agg(
+            F.count(F.lit(1)).alias("n_sales"),
+            (F.sum(F.col("SalePrice").cast("double")) / F.sum(F.col("LivingArea").cast("double"))).alias("price_per_sqft"),
+            F.avg(ratio).alias("avg_price_per_sqft"),
+            F.min(ratio).alias("min_price_per_sqft"),
+            F.max(ratio).alias("max_price_per_sqft"),
+        )
+    )
+    names = with_small_side(neighborhoods(spark, folder).select(F.col("code").alias("neighborhood"), "display_name"))
+    return grouped.join(names, "neighborhood", "left").select(
+        "neighborhood", "display_name", "n_sales", "price_per_sqft", "avg_price_per_sqft", "min_price_per_sqft", "max_price_per_sqft"
+    )

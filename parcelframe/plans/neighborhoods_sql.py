@@ -90,3 +90,18 @@ SELECT recorded_at::DATE AS record_date, count(*) AS n_rows,
 FROM house_records h LEFT JOIN codes c ON {NORMALIZE.format('h.Neighborhood')} = c.k
 GROUP BY 1
 """
+
+PRICE_PER_AREA_SQL = f"""
+WITH cur AS (
+  SELECT * FROM house_records
+  QUALIFY row_number() OVER (PARTITION BY Id ORDER BY recorded_at DESC, source_file DESC) = 1
+), sized AS (SELECT * FROM cur WHERE SalePrice IS NOT NULL AND LivingArea > 0),
+{neighborhood_match_cte('sized')}
+SELECT m.neighborhood, n.display_name, count(*) AS n_sales,
+       sum(SalePrice::DOUBLE) / sum(LivingArea::DOUBLE) AS price_per_sqft,
+       avg(SalePrice::DOUBLE / LivingArea) AS avg_price_per_sqft,
+       min(SalePrice::DOUBLE / LivingArea) AS min_price_per_sqft,
+       max(SalePrice::DOUBLE / LivingArea) AS max_price_per_sqft
+FROM matched m LEFT JOIN neighborhoods n ON m.neighborhood = n.code
+GROUP BY m.neighborhood, n.display_name
+"""

@@ -223,3 +223,44 @@ def cross_validate_price_model(spark: SparkSession, folder: str) -> DataFrame:
     )
     metrics = evaluation_metrics(scored, LABEL_COLUMN, PREDICTED, ["fold", "n_train"])
     return metrics.select("fold", "n_train", F.col("n").alias("n_test"), "mae", "mse", "r2").orderBy("fold")
+
+
+def drift_of_feature_means_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale year and model feature: the feature's mean that year against its overall mean.
+
+    Uses the rows the price model trains on (refined records with the label
+    and every feature present).  ``shift_sd`` is the year's mean minus the
+    overall mean in overall (population) standard deviations, NULL for a
+    constant feature, so inputs that drift behind the yearly models stand out.
+    One grouped aggregate gives the yearly means; the overall means and
+    deviations are one global aggregate of two numbers per feature.
+    """
+    refined = refined_records(spark, folder)
+    features = model_features(refined)
+    rows = model_rows(refined, features)
+    measured = [c for c in features if c != "YearSold"]
+    value = {c: F.col(c).cast("double") for c in measured}
+    overall = rows.agg(
+        *[F.avg(value[c]).alias(f"m{i}") for i, c in enumerate(measured)],
+        *[F.stddev_pop(value[c]).alias(f"s{i}") for i, c in enumerate(measured)],
+    ).first()
+
+    def by_feature(prefix: str):
+        pairs = []
+        for i, c in enumerate(measured):
+            pairs += [F.lit(c), F.lit(overall[f"{prefix}{i}"]).cast("double")]
+        return F.create_map(*pairs)[F.col("feature")]
+
+    yearly = rows.groupBy(F.col("YearSold").alias("year_sold")).agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.avg(value[c]).alias(c) for c in measured]
+    )
+    long = yearly.unpivot(["year_sold", "n_rows"], measured, "feature", "mean")
+    sd = by_feature("s")
+    return long.select(
+        "year_sold",
+        "feature",
+        "n_rows",
+        "mean",
+        by_feature("m").alias("overall_mean"),
+        F.when(sd > 0, (F.col("mean") - by_feature("m")) / sd).alias("shift_sd"),
+    )

@@ -51,6 +51,8 @@ CASES = [
     (neighborhoods.price_correlation_by_neighborhood, neighborhoods_sql.PRICE_CORRELATION_BY_NEIGHBORHOOD_SQL),
     (neighborhoods.neighborhood_price_models, neighborhoods_sql.NEIGHBORHOOD_MODELS_SQL),
     (neighborhoods.yearly_price_models, neighborhoods_sql.YEARLY_MODELS_SQL),
+    (neighborhoods.price_per_area_by_neighborhood, neighborhoods_sql.PRICE_PER_AREA_SQL),
+    (price_model.drift_of_feature_means_by_year, price_model_sql.FEATURE_DRIFT_BY_YEAR_SQL),
     (price_model.training_frame, price_model_sql.MODEL_INPUT_SQL),
     (price_model.assemble_feature_vectors, price_model_sql.FEATURE_ARRAYS_SQL),
     (price_model.keyed_train_test_split, price_model_sql.KEYED_SPLIT_SQL),
