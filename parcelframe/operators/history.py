@@ -23,8 +23,19 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def current_versions(df: DataFrame, key: str = "Id", order: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:
-    """One row per key: the row greatest in ``order``; ties between exact repeats are harmless."""
+def current_versions(
+    df: DataFrame, key: str = "Id", order: tuple[str, ...] = ORDER_COLUMNS, columns: list[str] | None = None
+) -> DataFrame:
+    """One row per key: the row greatest in ``order``; ties between exact repeats are harmless.
+
+    With ``columns``, only the key, the order columns and these are kept
+    before the reduction, so the shuffle carries just them.  Rows equal in the
+    key and the order columns are copies of one version, so projecting first
+    does not change which version wins.
+    """
+    if columns is not None:
+        kept = [key, *order, *[c for c in columns if c != key and c not in order]]
+        df = df.select(*[quoted(c) for c in kept])
     others = [c for c in df.columns if c != key and c not in order]
     packed = F.struct(*[F.col(quoted(c)) for c in list(order) + others]).alias("__v")
     best = df.groupBy(quoted(key)).agg(F.max(packed).alias("__v"))

@@ -47,7 +47,9 @@ def validate_neighborhood_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_summary_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     """Price count, mean, range and median per neighbourhood over current sale versions."""
-    current = current_versions(house_records(spark, folder)).filter(F.col("SalePrice").isNotNull())
+    current = current_versions(house_records(spark, folder), columns=["SalePrice", "Neighborhood"]).filter(
+        F.col("SalePrice").isNotNull()
+    )
     grouped = (
         with_neighborhood(spark, folder, current)
         .groupBy("neighborhood")
@@ -148,7 +150,7 @@ def price_per_area_by_neighborhood(spark: SparkSession, folder: str) -> DataFram
     describe the per-sale ratios.  Sales without a price or with no positive
     living area are left out; unmatched neighbourhood text forms the NULL group.
     """
-    current = current_versions(house_records(spark, folder)).filter(
+    current = current_versions(house_records(spark, folder), columns=["SalePrice", "LivingArea", "Neighborhood"]).filter(
         F.col("SalePrice").isNotNull() & (F.col("LivingArea") > 0)
     )
     ratio = F.col("SalePrice").cast("double") / F.col("LivingArea").cast("double")

@@ -23,7 +23,7 @@ from parcelframe.operators.regression import (
     regression_errors as errors_of,
 )
 from parcelframe.operators.splitting import keyed_split_flag, random_split_flag
-from parcelframe.plans.inputs import house_records, model_features, refined_records
+from parcelframe.plans.inputs import current_model_records, house_records, model_features, refined_records
 from parcelframe.schema import ID_COLUMN, LABEL_COLUMN
 from parcelframe.session import checkpointed
 
@@ -140,10 +140,9 @@ def train_evaluate_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_evaluate_current_records(spark: SparkSession, folder: str) -> DataFrame:
     """As train_evaluate_price_model, over the current version of each sale only."""
-    from parcelframe.operators.history import current_versions
     from parcelframe.operators.cleaning import refine_numeric_text
 
-    refined = refine_numeric_text(current_versions(house_records(spark, folder)))
+    refined = refine_numeric_text(current_model_records(spark, folder))
     features = model_features(refined)
     rows = model_rows(refined, features).select(ID_COLUMN, *features, LABEL_COLUMN)
     # One shuffle makes the current versions; the fit and the scoring read a checkpoint of them.

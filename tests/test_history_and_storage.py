@@ -56,3 +56,12 @@ def test_year_partitions_replace_only_written_years(spark, odd_dir):
     assert again.count() == total - n_one + 1
     assert again.columns[-1] == "YearSold" and dict(again.dtypes)["YearSold"] == "int"
     assert again.filter(F.col("YearSold").isNull()).count() == first.filter(F.col("YearSold").isNull()).count()
+
+
+def test_projected_current_versions_pick_the_same_rows(spark, odd_dir):
+    df = house_records(spark, odd_dir)
+    kept = ["Id", "recorded_at", "source_file", "SalePrice", "Neighborhood", "LivingArea"]
+    whole = current_versions(df).select(*kept)
+    projected = current_versions(df, columns=["SalePrice", "Neighborhood", "LivingArea", "Id"])
+    assert projected.columns == kept
+    assert whole.exceptAll(projected).count() == 0 and projected.exceptAll(whole).count() == 0
