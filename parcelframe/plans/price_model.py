@@ -172,7 +172,9 @@ def train_evaluate_reference_random_split(spark: SparkSession, folder: str) -> D
 
     refined = refined_records(spark, folder)
     features = pick_features(refined.schema, LABEL_COLUMN, classes=("integer",), strict=True, skip_first=1, exclude_label=False)
-    train, test = model_rows(refined, features).randomSplit([0.8, 0.2])
+    # randomSplit sorts each partition by every column to split reproducibly, once per pass;
+    # projecting to the model's columns first keeps that sort narrow.
+    train, test = model_rows(refined, features).select(*features, LABEL_COLUMN).randomSplit([0.8, 0.2])
     model = fit_linear_regression(train, LABEL_COLUMN, features)
     metrics = evaluation_metrics(test.withColumn(PREDICTED, model.prediction()), LABEL_COLUMN, PREDICTED)
     return metrics.select(
