@@ -13,6 +13,7 @@ from parcelframe.operators.moments import complete_rows
 from parcelframe.operators.regression import evaluation_metrics, fit_linear_regression
 from parcelframe.operators.splitting import keyed_split_flag, random_split_flag
 from parcelframe.schema import NA_REPLACEMENT, NA_SENTINEL, NUMERIC_TEXT_COLUMNS
+from parcelframe.session import checkpointed
 from parcelframe.sources.files import read_csv, read_parquet, write_parquet
 
 
@@ -52,14 +53,20 @@ def train_and_evaluate(
     Features default to the numeric columns but the label (see
     ``pick_features``); rows with a NULL or NaN label or feature are left
     out.  With ``key`` the split hashes the key; without it, each row is
-    drawn at random with ``seed``.
+    drawn at random with ``seed`` and the flagged rows are checkpointed to
+    the shared folder, so every pass reads the same draw.
     """
     stored_label = resolve(df, label)
     keep = tuple(feature_options.pop("keep", ())) + ((key,) if key else ())
     if features is None:
         features = pick_features(df.schema, stored_label, keep=keep, **feature_options)
     rows = complete_rows(df, features + [stored_label])
-    flagged = keyed_split_flag(rows, key, train_share, seed) if key else random_split_flag(rows, train_share, seed)
+    if key:
+        flagged = keyed_split_flag(rows, key, train_share, seed)
+    else:
+        # A random draw depends on row order within each partition, which a shuffle upstream does
+        # not fix between passes; the flags are stored once so the fit and the scoring agree.
+        flagged = checkpointed(random_split_flag(rows, train_share, seed))
     model = fit_linear_regression(flagged.filter(F.col("is_train")), stored_label, features)
     scored = flagged.filter(~F.col("is_train")).withColumn("__prediction", model.prediction())
     return evaluation_metrics(scored, stored_label, "__prediction").select(

@@ -173,3 +173,23 @@ def test_grouped_moments_match_numpy_with_null_and_hot_groups(spark):
     whole = collect_moments(df, cols)
     np.testing.assert_allclose(whole.cov, np.cov(x.T, bias=True), rtol=1e-9)
     assert collect_grouped_moments(df.filter("x0 < 0"), cols, "g") == {}
+
+
+def test_train_and_evaluate_uses_every_complete_row_once(spark, keyed):
+    from parcelframe.operators.moments import complete_rows
+    from parcelframe.plans.pipeline import train_and_evaluate
+
+    folder = keyed[0]
+    refined = refined_records(spark, folder, keep_id=True)
+    # Rows dealt over several partitions, so row order within a partition is not fixed.
+    shuffled = refined.repartition(7)
+    features = model_features(refined)
+    n_complete = complete_rows(refined, features + [LABEL_COLUMN]).count()
+    drawn = train_and_evaluate(shuffled, LABEL_COLUMN, keep=(ID_COLUMN,)).first()
+    assert drawn["n_train"] + drawn["n_test"] == n_complete
+    assert drawn["n_train"] > drawn["n_test"] > 0
+    by_key = train_and_evaluate(shuffled, LABEL_COLUMN, key=ID_COLUMN).first()
+    expected = price_model.train_evaluate_price_model(spark, folder).first()
+    assert by_key["n_train"] == expected["n_train"] and by_key["n_test"] == expected["n_test"]
+    assert by_key["mae"] == pytest.approx(expected["mae"], rel=1e-9)
+    assert by_key["r2"] == pytest.approx(expected["r2"], rel=1e-9)
