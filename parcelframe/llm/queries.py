@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelframe.llm.decontamination import find_contaminated
 from parcelframe.llm.language_id import fit_languages, identify_languages
 from parcelframe.llm.line_dedup import drop_repeated_lines
 from parcelframe.llm.lm_scoring import score_texts
 from parcelframe.llm.packing import pack_pieces, tokenize_pieces
+from parcelframe.llm.pii import KINDS, sanitise_texts
 from parcelframe.llm.quality_outliers import apply_quality_rules
+from parcelframe.llm.severity import fit_severity, score_severity
 from parcelframe.llm.substring_dedup import drop_repeated_passages
 from parcelframe.sources.files import read_table
 
@@ -57,3 +60,27 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage that a document shares with one of a smaller id, and would lose."""
     cut = drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.explode("passages").alias("passage")).select("doc_id", "passage.*")
+
+
+def grade_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of every document, and whether it is toxic at all."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_severity(docs.join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    scored = score_severity(docs, model)
+    return scored.select("doc_id", "expected_severity", "toxic_probability", (F.col("toxic_probability") >= 0.5).alias("toxic"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document, and of terms that disclose it."""
+    spans = sanitise_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(which: str) -> Column:
+        return F.expr(f"array_join(transform(filter(spans, s -> {which}), s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in KINDS]
+    return spans.select("doc_id", *counts, F.sha2(listed("s.kind <> 'term'").cast("binary"), 256).alias("base_sha256"), listed("true").alias("spans"))
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item."""
+    return find_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
