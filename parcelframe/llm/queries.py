@@ -11,6 +11,7 @@ from parcelframe.llm.decontamination import find_contaminated
 from parcelframe.llm.language_id import fit_languages, identify_languages
 from parcelframe.llm.line_dedup import drop_repeated_lines
 from parcelframe.llm.lm_scoring import score_texts
+from parcelframe.llm.near_duplicates import join_similar
 from parcelframe.llm.packing import pack_pieces, tokenize_pieces
 from parcelframe.llm.pii import KINDS, sanitise_texts
 from parcelframe.llm.quality_outliers import apply_quality_rules
@@ -84,3 +85,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item."""
     return find_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many documents it is similar to."""
+    return join_similar(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
