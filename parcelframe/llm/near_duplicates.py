@@ -139,28 +139,30 @@ def link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"text_key": keys, "links": links, "root": root})
 
 
-def connected(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for the nodes of ``edges`` (``a``, ``b``).
+def beside_least(edges: DataFrame) -> DataFrame:
+    """``edges`` with the smallest ``b`` of each ``a``."""
+    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
 
-    Each round takes the smallest label among neighbours, then the label's own label, until no label changes.
-    """
-    spark = edges.sparkSession
 
-    def stored(df: DataFrame) -> DataFrame:
-        path = new_work_dir(spark, "components")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+def connected(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for the nodes of ``edges`` (``a``, ``b``; not equal).
 
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b")).distinct())
-    labels, before = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")), None
+    Alternating star steps: each node's larger neighbours, then its smaller ones, are linked to the smallest
+    instead.  Edges only get fewer, until each node is linked to its component's smallest alone.
+    """
+    spark, before = edges.sparkSession, None
     while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("next"))
-        jump = labels.select(F.col("node").alias("next"), F.col("component").alias("further"))
-        labels = stored(near.join(jump, "next").select("node", F.least("next", "further").alias("component")))
-        total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if total == before or total is None:
-            return labels
-        before = total
+        both = edges.select("a", "b").union(edges.select("b", "a")).distinct()
+        larger = beside_least(both).filter("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
+        near = beside_least(larger)
+        stars = near.select("a", F.col("least").alias("b")).union(near.filter("b <> least").select("b", "least")).distinct()
+        path = new_work_dir(spark, "components")
+        stars.write.parquet(path)
+        edges = spark.read.parquet(path)
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+        before = state
 
 
 def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
