@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 40 << 20
+BLOCK_BYTES = 32 << 20
 
 
 def text_bytes(docs: DataFrame, text: str = "text") -> int:

@@ -28,6 +28,7 @@ from parcelframe.session import new_work_dir
 
 DEPTH = 5
 TREE_GROUPS = 256
+MERGED_SLICES = 4
 WORD, CONTEXT = 0, 1
 RESULTS = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
 
@@ -36,20 +37,25 @@ def lowered_contexts(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.n
     return byte_contexts(np.frombuffer(data.tobytes().translate(ASCII_LOWER), np.uint8), at, DEPTH)
 
 
+def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all parts with their summed counts."""
+    return counted(*(np.concatenate(x) for x in zip(*parts)))
+
+
 def block_keys(block: pa.Table) -> pa.Table:
     """Distinct words and byte contexts of a block, with their counts in its training texts."""
-    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORD: [], CONTEXT: []}
+    found = {kind: [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] for kind in (WORD, CONTEXT)}
     for learns in (True, False):
         texts = block["text"].filter(pc.equal(pc.fill_null(block["training"], False), learns))
         for _, _, data, at in slices(texts):
-            for kind, keys in ((WORD, Words(data, at).hashes()), (CONTEXT, lowered_contexts(data, at)[0])):
-                keys, n = counted(keys)
-                found[kind].append((keys, n * learns))
+            for kind, distinct in ((WORD, counted(Words(data, at).hashes())), (CONTEXT, counted(lowered_contexts(data, at)[0]))):
+                found[kind].append((distinct[0], distinct[1] * learns))
+                if len(found[kind]) > MERGED_SLICES:
+                    found[kind] = [merge(found[kind])]
     tables = []
-    for kind, parts in found.items():
-        if parts:
-            keys, n = counted(*(np.concatenate(x) for x in zip(*parts)))
-            tables.append(pa.table({"block": pa.array(np.full(len(keys), block["block"][0].as_py(), np.int32)), "kind": pa.array(np.full(len(keys), kind, np.int32)), "key": keys.view(np.int64), "n": n.astype(np.int64)}))
+    for kind in (WORD, CONTEXT):
+        keys, n = merge(found.pop(kind))
+        tables.append(pa.table({"block": np.full(len(keys), block["block"][0].as_py(), np.int32), "kind": np.full(len(keys), kind, np.int32), "key": keys.view(np.int64), "n": n}))
     return pa.concat_tables(tables)
 
 
