@@ -28,7 +28,7 @@ from parcelframe.session import new_work_dir
 
 DEPTH = 5
 TREE_GROUPS = 256
-MERGED_SLICES = 4
+MERGED_SLICES = 16
 WORD, CONTEXT = 0, 1
 RESULTS = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
 

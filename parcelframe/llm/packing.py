@@ -14,7 +14,6 @@ import base64
 import itertools
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from parcelframe.llm.blocks import spread_over
 CAPACITY = 1024
 END_ID = 2
 GROUP_DOCUMENTS = 20_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 SLICE_DOCUMENTS = 500
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,12 +70,6 @@ class WordTokens(dict):
             yield self.encode(text) if w else self.encode(own[0]) + b"".join(map(self.__getitem__, own[1:]))
 
 
-@cache
-def word_tokens(folder: str) -> WordTokens:
-    """The tokenizer, loaded once in each Python worker."""
-    return WordTokens(folder)
-
-
 def tokenize_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The token pieces of every document: its columns but ``text``, and ``piece``, ``start``, ``length``, ``ids``.
 
@@ -87,7 +80,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = CAPACIT
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokens(tokenizer_dir)
+        words = WordTokens(tokenizer_dir)
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE_DOCUMENTS):
                 part = batch.slice(first, SLICE_DOCUMENTS)

@@ -1,6 +1,6 @@
 """Documents of an Arrow column as flat byte arrays, and what is counted on them with NumPy.
 
-Texts are handled in slices of a few megabytes, so a task's memory does not depend on how many
+Texts are handled in slices of half a megabyte, so a task's memory does not depend on how many
 documents an Arrow batch holds.  A null text counts as an empty one.  White space is the six ASCII
 characters tab, line feed, vertical tab, form feed, carriage return and space; words are the runs
 of other bytes.
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE))
 ASCII_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
