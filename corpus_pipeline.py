@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelframe.llm.blocks import stored_small_side
 from parcelframe.llm.decontamination import find_contaminated
 from parcelframe.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from parcelframe.llm.line_dedup import drop_repeated_lines
@@ -45,7 +46,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     leaks = find_contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(stored_small_side(leaks), "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

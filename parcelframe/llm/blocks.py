@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelframe.session import new_work_dir
+
 BLOCK_BYTES = 32 << 20
+BROADCAST_ROWS = 500_000
 
 
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
@@ -27,3 +30,14 @@ def with_blocks(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BY
 
 def spread_over(n: int, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
+
+
+def stored_small_side(df: DataFrame) -> DataFrame:
+    """``df`` written out, and marked for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    For rows of a few numbers or short words, so that the count bounds the size; a larger side is joined by shuffle.
+    """
+    path = new_work_dir(df.sparkSession, "small-side")
+    df.write.parquet(path)
+    df = df.sparkSession.read.parquet(path)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelframe.llm.blocks import stored_small_side
+from parcelframe.session import new_work_dir
+
 WINDOW, STRIDE = 8, 4
 MIN_WINDOWS = 3
-BROADCAST_WINDOWS = 500_000
 NUMBER, NAME, UNIT = "0", "1n", "2u"
 UNITS = (
     "percent|degrees|dollars|euros|pounds|cents|seconds|minutes|hours|days|weeks|months|years|"
@@ -47,20 +49,36 @@ def windows(words: str, stride: int) -> Column:
 
 
 def template_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id`` and ``item_id`` of equal template windows, with their places ``at`` and ``item_at``."""
+    """Equal template windows: ``doc_id``, its place ``at``, ``item_id``, ``item_words``, and the item's ``slots`` there (null if none)."""
+    slots = F.expr(
+        f"filter(transform(sequence(0, {WINDOW} - 1), k -> struct(k AS step, words[w.place + k] AS kind, raw[w.place + k] AS asked)), s -> s.kind RLIKE '^[0-9]')"
+    )
     of_items = (
-        items.select("item_id", template_words(F.col("text")).alias("words"))
-        .select("item_id", F.size("words").alias("item_words"), F.explode(windows("words", 1)).alias("w"))
-        .select("item_id", "item_words", F.col("w.place").alias("item_at"), F.col("w.hash").alias("hash"))
+        items.select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))
+        .select("item_id", "words", "raw", F.explode(windows("words", 1)).alias("w"))
+        .select("item_id", F.size("words").alias("item_words"), F.col("w.hash").alias("hash"), slots.alias("slots"))
+        .withColumn("slots", F.when(F.size("slots") > 0, F.col("slots")))
     )
-    if of_items.count() <= BROADCAST_WINDOWS:  # 32 bytes each; a larger benchmark is joined by shuffle
-        of_items = F.broadcast(of_items)
     of_docs = (
         docs.select("doc_id", template_words(F.col("text")).alias("words"))
         .select("doc_id", F.explode(windows("words", STRIDE)).alias("w"))
         .select("doc_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash"))
     )
-    return of_docs.join(of_items, "hash").drop("hash")
+    return of_docs.join(stored_small_side(of_items), "hash").drop("hash")
+
+
+def slot_values(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each document and item with slots in common: whether one asked value always stands for one given value, and whether any differs."""
+    asked = matches.select("doc_id", "item_id", "at", F.explode("slots").alias("slot")).select(
+        F.col("doc_id").alias("slot doc_id"), "item_id", (F.col("at") + F.col("slot.step")).alias("word"), F.lower("slot.asked").alias("asked")
+    )
+    given = (
+        docs.select("doc_id", "text").join(stored_small_side(asked.distinct()), F.col("doc_id").eqNullSafe(F.col("slot doc_id")))
+        .select("doc_id", "item_id", "asked", F.lower(raw_words(F.col("text"))[F.col("word")]).alias("given")).distinct()
+    )
+    return given.groupBy(F.col("doc_id").alias("slot doc_id"), F.col("item_id").alias("slot item_id")).agg(
+        (F.count("*") == F.countDistinct("asked")).alias("consistent"), F.bool_or(F.col("asked") != F.col("given")).alias("differs")
+    )
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -71,25 +89,14 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slot has another value than in the benchmark).  ``MIN_WINDOWS`` windows must match, or as many as the
     item's length allows.  Null texts and items shorter than a window match nothing.  Rows with equal ids count as one document.
     """
-    items = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()
+    path = new_work_dir(docs.sparkSession, "template-matches")
+    template_matches(docs, benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()).write.parquet(path)
+    matches = docs.sparkSession.read.parquet(path)
     least = F.greatest(F.lit(1), F.least(F.lit(MIN_WINDOWS), F.floor((F.col("item_words") - WINDOW + 1) / STRIDE)))
-    found = (
-        template_matches(docs, items).groupBy("doc_id", "item_id", "item_words")
-        .agg(F.countDistinct("at").alias("n_windows"), F.collect_set(F.struct("at", "item_at")).alias("places"))
-        .filter(F.col("n_windows") >= least)
-        .select(F.col("doc_id").alias("found doc_id"), F.col("item_id").alias("found item_id"), "n_windows", "places")
-    )
-    # The texts of these few documents are read again to compare what fills the slots.
-    slots = F.expr(
-        f"array_distinct(flatten(transform(places, p -> filter(transform(sequence(1, {WINDOW}), k -> struct("
-        f"item_template[p.item_at + k - 1] AS kind, item_raw[p.item_at + k - 1] AS asked, raw[p.at + k - 1] AS given)), s -> s.kind RLIKE '^[0-9]'))))"
-    )
-    bare = F.expr("transform(slots, s -> struct(s.asked AS asked))")
+    found = matches.groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows"), F.min(least).alias("least")).filter("n_windows >= least")
+    same = F.col("doc_id").eqNullSafe(F.col("slot doc_id")) & F.col("item_id").eqNullSafe(F.col("slot item_id"))
     return (
-        docs.select("doc_id", raw_words(F.col("text")).alias("raw")).join(found, F.col("doc_id").eqNullSafe(F.col("found doc_id")))
-        .join(items.select("item_id", raw_words(F.col("text")).alias("item_raw"), template_words(F.col("text")).alias("item_template")), F.col("item_id").eqNullSafe(F.col("found item_id")))
-        .select("doc_id", "item_id", "n_windows", slots.alias("slots"))
-        .filter(F.size("slots") == F.size(F.array_distinct(bare)))
-        .select("doc_id", "item_id", "n_windows", F.exists("slots", lambda s: s["asked"] != s["given"]).alias("reparameterised"))
-        .distinct()
+        found.join(slot_values(docs, matches.filter("slots IS NOT NULL")), same, "left")
+        .filter(F.coalesce("consistent", F.lit(True)))
+        .select("doc_id", "item_id", "n_windows", F.coalesce("differs", F.lit(False)).alias("reparameterised"))
     )

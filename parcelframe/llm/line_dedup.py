@@ -14,12 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelframe.llm.text_arrays import small_batches
+
 FILTER_BITS = 1 << 26
 PROBES = 3
 SEGMENTS = 64
@@ -64,7 +65,7 @@ def add(bitmap: np.ndarray, hashes: np.ndarray) -> None:
 def seen_lines(batches: Iterator[pa.RecordBatch], bits: int, min_characters: int) -> Iterator[pa.RecordBatch]:
     """A task's two filters, in segments; segments without a bit are left out."""
     once, twice = np.zeros((2, bits // 8), np.uint8)
-    for batch in batches:
+    for batch in small_batches(batches, 2000):
         hashes = np.array([xxhash.xxh3_64_intdigest(key) for text in batch["text"].to_pylist() for key in long_keys(text, min_characters)], np.uint64)
         distinct, n = np.unique(hashes, return_counts=True)
         add(twice, distinct[(n > 1) | holds(once, distinct)])
@@ -108,7 +109,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, m
     twice = docs.sparkSession.sparkContext.broadcast(repeated_line_filter(docs, filter_bits, min_characters))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, keys = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 own = long_keys(text, min_characters)
@@ -138,7 +139,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, m
 def remaining_lines(texts: pa.Array, lost_lines: pa.Array, min_characters: int) -> pa.Array:
     """Texts without the lines whose hashes are listed beside them, with line counts before and lost."""
     kept, n_lines, n_dropped = [], [], []
-    for text, lost in zip(texts.to_pylist(), lost_lines.to_pylist()):
+    for text, lost in zip((t.as_py() for t in texts), (h.as_py() for h in lost_lines)):
         n = (text or "").count("\n") + 1
         if lost:
             hashes, lines = {h % (1 << 64) for h in lost}, []

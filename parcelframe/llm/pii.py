@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.llm.language_id import LETTERS_ONLY
-from parcelframe.llm.text_arrays import Words, slices
+from parcelframe.llm.text_arrays import Words, slices, small_batches
 from parcelframe.session import new_work_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -92,7 +92,7 @@ def hashed(values: list[str]) -> np.ndarray:
 
 def entity_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each line with personal data: document, entity, line and each other term of the line."""
-    for batch in batches:
+    for batch in small_batches(batches):
         batch = batch.filter(pc.fill_null(pc.match_substring_regex(batch["text"], LIKELY), False))
         ids, entities, lines, rest = [], [], [], []
         for row, text in enumerate(batch["text"].to_pylist()):
@@ -147,7 +147,7 @@ def sanitised(texts: pa.Array, terms: pa.Array, removed: float) -> pa.Array:
     """Each text without its personal data and disclosing terms, and the spans of both in the old text."""
     likely = pc.fill_null(pc.match_substring_regex(texts, LIKELY), False).to_pylist()
     out, found = [], []
-    for text, probable, disclosing in zip(texts.to_pylist(), likely, terms.to_pylist()):
+    for text, probable, disclosing in zip((t.as_py() for t in texts), likely, (t.as_py() for t in terms)):
         spans = personal_data(text) if probable else []
         replaced = [(start, end, f"[{kind.upper()}]") for kind, start, end in spans]
         if disclosing:
