@@ -2,7 +2,8 @@
 
 A text's features are the words it holds (letters only, lower-cased).  One weight per word is shared by all
 thresholds: P(grade <= k) = sigmoid(threshold_k - sum of weights).  The result is the expected grade.
-Most words get weight 0 from the absolute-value penalty, so long texts gather no noise.
+Most words get weight 0 from the absolute-value penalty, so long texts gather no noise; it falls with the
+square root of the sample, as the noise does.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from parcelframe.llm.text_arrays import KeyLookup, Words, slices
 SAMPLE_TEXTS = 4000
 MIN_TEXTS = 3
 STEPS = 300
-PENALTY = 2e-4
+PENALTY = 0.02
 RATE = 0.3
 MARKED_RATIO = 20
 
@@ -70,7 +71,7 @@ class SeverityModel:
             threshold_squares += rise**2
             step = RATE / np.sqrt(squares)
             weights -= step * gradient
-            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * PENALTY, 0)
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * PENALTY / np.sqrt(len(grades)), 0)
             self.thresholds = np.maximum.accumulate(self.thresholds + RATE * rise / np.sqrt(threshold_squares) + 1e-3 * np.arange(len(share)))
         kept = weights != 0
         self.words, self.weights = KeyLookup(words[common][kept]), weights[kept]
