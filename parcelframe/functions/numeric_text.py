@@ -12,7 +12,7 @@ NUMBER_TEXT_PATTERN = (
 )
 
 # Text that is a whole number: optional sign and digits, nothing else.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def replace_sentinel(column: Column | str, sentinel: str, value: str) -> Column:

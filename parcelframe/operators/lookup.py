@@ -1,4 +1,4 @@
-"""Matching free-text codes against a reference list, and joins with small dimension tables."""
+"""Matching free-text codes against a reference list."""
 
 from __future__ import annotations
 
@@ -7,23 +7,11 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.names import quoted
 
-# Largest dimension table (in rows) that is broadcast to every task; larger
-# ones are joined by shuffle, where adaptive execution may still broadcast
-# them after measuring their real size.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def normalize_code(c: Column) -> Column:
     """Code text compared without surrounding white space and without case."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def with_small_side(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast once a count proves it has at most ``max_rows`` rows."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
 def code_lookup(codes: DataFrame, code_col: str = "code") -> DataFrame:
     """``(match_key, matched_code)``: per normalised key the least code in byte order."""
     return codes.groupBy(normalize_code(F.col(quoted(code_col))).alias("match_key")).agg(
@@ -33,7 +21,7 @@ def code_lookup(codes: DataFrame, code_col: str = "code") -> DataFrame:
 
 def match_codes(df: DataFrame, codes: DataFrame, raw_col: str, out_col: str, code_col: str = "code") -> DataFrame:
     """Append ``out_col``: the code matching ``raw_col`` after trimming and ignoring case, else NULL."""
-    lookup = with_small_side(code_lookup(codes, code_col))
+    lookup = code_lookup(codes, code_col)
     keyed = df.withColumn("__match_key", normalize_code(F.col(quoted(raw_col))))
     joined = keyed.join(lookup, keyed["__match_key"] == lookup["match_key"], "left")
     return joined.drop("__match_key", "match_key").withColumnRenamed("matched_code", out_col)

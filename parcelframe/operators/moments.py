@@ -133,6 +133,12 @@ def _covariance(row, n: int, p: int) -> np.ndarray:
     return cov
 
 
+def _exact_mean(name: str) -> Column:
+    """Mean of a column; a constant one gives its value without rounding, so its variance is exactly zero."""
+    x = F.col(quoted(name)).cast("double")
+    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x))
+
+
 def collect_moments(df: DataFrame, cols: list[str]) -> Moments:
     """Moments of ``cols`` over all rows of ``df`` (rows should already be complete).
 
@@ -141,7 +147,7 @@ def collect_moments(df: DataFrame, cols: list[str]) -> Moments:
     Centring before multiplying keeps the sums free of cancellation however
     large the values and the row count.
     """
-    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(quoted(c)).cast("double")).alias(_mean_name(i)) for i, c in enumerate(cols)]).first()
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[_exact_mean(c).alias(_mean_name(i)) for i, c in enumerate(cols)]).first()
     n = int(first["n"])
     means = [first[_mean_name(i)] for i in range(len(cols))]
     if n == 0:
@@ -150,26 +156,22 @@ def collect_moments(df: DataFrame, cols: list[str]) -> Moments:
     return Moments(n, np.array(means, dtype=float), _covariance(sums, n, len(cols)))
 
 
-def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, max_groups: int = 64) -> dict:
-    """Moments per value of ``group``, for a small number of groups, in two passes.
+def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, wanted: list) -> dict:
+    """Moments for each of the ``wanted`` values of ``group`` (None: NULL) that occurs, in two passes.
 
     The first pass returns counts and means per group; the second sums
-    centred products per group from per-task partial matrices.  Meant for a
-    handful of groups such as cross-validation folds: with more than
-    ``max_groups`` groups it raises, since per-group moments for many groups
-    belong in a DataFrame (``grouped_moments``), not on the Spark driver.
+    centred products per group from per-task partial matrices.  The
+    Spark driver receives a matrix for each wanted value, which suits
+    cross-validation folds; ``grouped_moments`` keeps a row per group in Spark.
     """
+    value = F.col(quoted(group))
+    df = df.filter(value.isin([v for v in wanted if v is not None]) | (value.isNull() & F.lit(None in wanted)))
     firsts = (
         df.groupBy(quoted(group))
         .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(quoted(c)).cast("double")).alias(_mean_name(i)) for i, c in enumerate(cols)])
-        .limit(max_groups + 1)
         .collect()
     )
     p = len(cols)
-    if len(firsts) > max_groups:
-        raise ValueError(
-            f"more than {max_groups} values of {group!r}; use grouped_moments, which keeps one row per group in Spark"
-        )
     if not firsts:
         return {}
     keys = [r[group] for r in firsts]

@@ -176,7 +176,7 @@ def sentinel_counts(df: DataFrame, cols: list[str] | None = None, sentinel: str
     for i, c in enumerate(cols):
         col = F.col(quoted(c))
         exact = col == F.lit(sentinel)
-        near = F.upper(F.trim(col)) == F.lit(sentinel.upper())
+        near = F.upper(F.regexp_replace(col, r"^\s+|\s+$", "")) == F.lit(sentinel.upper())
         aggs += [
             F.count_if(exact).alias(f"n_na{i}"),
             F.count_if(near & ~exact).alias(f"n_na_variant{i}"),

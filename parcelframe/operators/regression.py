@@ -184,13 +184,13 @@ def fit_by_group(df: DataFrame, group_cols: list[str], label: str, features: lis
         return F.col(f"cov_{min(i, j)}_{max(i, j)}")
 
     sd = [F.sqrt(cov(i, i)) for i in range(p)]
-    corr = [[cov(i, j) / (sd[i] * sd[j]) for j in range(p)] for i in range(p)]
+    corr = [[F.try_divide(cov(i, j), sd[i] * sd[j]) for j in range(p)] for i in range(p)]
     sxx = [[cov(i, j) for j in range(p)] for i in range(p)]
     det = _determinant(sxx)
     betas = []
     for k in range(p):
         replaced = [[cov(i, p) if j == k else sxx[i][j] for j in range(p)] for i in range(p)]
-        betas.append(_determinant(replaced) / det)
+        betas.append(F.try_divide(_determinant(replaced), det))
     positive = F.lit(True)
     for i in range(p):
         positive = positive & (cov(i, i) > 0)
@@ -201,7 +201,7 @@ def fit_by_group(df: DataFrame, group_cols: list[str], label: str, features: lis
         intercept = intercept - betas[k] * F.col(f"mean_{k}")
         explained = explained + betas[k] * cov(k, p)
     var_y = cov(p, p)
-    r2 = F.when(F.col("n") < 2, F.lit(None).cast("double")).when(var_y == 0, F.lit(1.0)).otherwise(explained / var_y)
+    r2 = F.when(F.col("n") < 2, F.lit(None).cast("double")).when(var_y == 0, F.lit(1.0)).otherwise(F.try_divide(explained, var_y))
     return m.select(
         *[F.col(quoted(g)) for g in group_cols],
         F.col("n").alias("n_rows"),

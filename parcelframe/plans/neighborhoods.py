@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.operators.correlation import pearson_from_parts
 from parcelframe.operators.history import current_versions
-from parcelframe.operators.lookup import code_lookup, match_codes, with_small_side
+from parcelframe.operators.lookup import code_lookup, match_codes
 from parcelframe.operators.regression import fit_by_group
 from parcelframe.plans.inputs import NEIGHBORHOODS, house_records
 from parcelframe.sources.files import read_table
@@ -39,7 +39,7 @@ def validate_neighborhood_codes(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit("normalized"))
     )
     # A raw value equal to a listed code is exact even if another code matches it first.
-    exact_codes = with_small_side(neighborhoods(spark, folder).select(F.col("code").alias("__exact")))
+    exact_codes = neighborhoods(spark, folder).select(F.col("code").alias("__exact"))
     out = matched.join(exact_codes, F.col("raw_value") == F.col("__exact"), "left")
     status = F.when(F.col("__exact").isNotNull(), F.lit("exact")).otherwise(status)
     return out.select("raw_value", "n_rows", "matched_code", status.alias("status"))
@@ -61,7 +61,7 @@ def price_summary_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame
             F.median("SalePrice").cast("double").alias("median_price"),
         )
     )
-    names = with_small_side(neighborhoods(spark, folder).select(F.col("code").alias("neighborhood"), "display_name", "district"))
+    names = neighborhoods(spark, folder).select(F.col("code").alias("neighborhood"), "display_name", "district")
     return grouped.join(names, "neighborhood", "left").select(
         "neighborhood", "display_name", "district", "n_sales", "avg_price", "min_price", "max_price", "median_price"
     )
@@ -165,7 +165,7 @@ def price_per_area_by_neighborhood(spark: SparkSession, folder: str) -> DataFram
             F.max(ratio).alias("max_price_per_sqft"),
         )
     )
-    names = with_small_side(neighborhoods(spark, folder).select(F.col("code").alias("neighborhood"), "display_name"))
+    names = neighborhoods(spark, folder).select(F.col("code").alias("neighborhood"), "display_name")
     return grouped.join(names, "neighborhood", "left").select(
         "neighborhood", "display_name", "n_sales", "price_per_sqft", "avg_price_per_sqft", "min_price_per_sqft", "max_price_per_sqft"
     )

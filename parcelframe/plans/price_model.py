@@ -204,7 +204,7 @@ def cross_validate_price_model(spark: SparkSession, folder: str) -> DataFrame:
     features = model_features(refined)
     rows = model_rows(refined, features).withColumn("fold", (md5_bucket(ID_COLUMN) % N_FOLDS).cast("int"))
     p = len(features)
-    per_fold = collect_grouped_moments(rows, features + [LABEL_COLUMN], "fold")
+    per_fold = collect_grouped_moments(rows, features + [LABEL_COLUMN], "fold", list(range(N_FOLDS)))
     empty = Moments(0, [0.0] * (p + 1), None)
     params = []
     for k in range(N_FOLDS):

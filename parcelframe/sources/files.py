@@ -13,23 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the session has task slots.
-
-    A table stored as one large row group scans in a single task, so every
-    narrow step on it (parsing, casting, partial aggregates) would run on one
-    core.  When the scan yields fewer partitions than the default
-    parallelism, rows are dealt round-robin to that many partitions, which
-    stays even however the keys are skewed.  A scan that already has enough
-    splits, as any large table on a cluster does, is returned unchanged, so
-    no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read headered, comma-separated text.
 

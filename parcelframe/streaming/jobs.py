@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from parcelframe.operators.cleaning import refine_numeric_text
 from parcelframe.operators.history import current_versions
-from parcelframe.operators.lookup import code_lookup, normalize_code, with_small_side
+from parcelframe.operators.lookup import code_lookup, normalize_code
 from parcelframe.operators.regression import LinearModel
 from parcelframe.plans.scoring import price_requests
 from parcelframe.schema import ID_COLUMN
@@ -114,7 +114,7 @@ def stream_quality_counts(
     """
     _use_rocksdb_state(spark)
     records = arriving_files(spark, inbox, schema, files_per_batch)
-    known = with_small_side(code_lookup(neighborhoods).select("match_key"))
+    known = code_lookup(neighborhoods).select("match_key")
     keyed = records.withColumn("__key", normalize_code(F.col("Neighborhood")))
     joined = keyed.join(known, keyed["__key"] == known["match_key"], "left")
     counts = joined.groupBy(F.to_date("recorded_at").alias("record_date")).agg(

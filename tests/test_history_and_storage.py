@@ -65,15 +65,3 @@ def test_projected_current_versions_pick_the_same_rows(spark, odd_dir):
     projected = current_versions(df, columns=["SalePrice", "Neighborhood", "LivingArea", "Id"])
     assert projected.columns == kept
     assert whole.exceptAll(projected).count() == 0 and projected.exceptAll(whole).count() == 0
-
-
-def test_spread_scan_widens_only_narrow_inputs(spark, odd_dir):
-    from parcelframe.sources.files import read_table, spread_scan
-
-    slots = spark.sparkContext.defaultParallelism
-    narrow = read_table(spark, odd_dir, "house_records").coalesce(1)
-    spread = spread_scan(narrow)
-    assert spread.rdd.getNumPartitions() == slots
-    assert spread.exceptAll(narrow).count() == 0 and narrow.exceptAll(spread).count() == 0
-    wide = narrow.repartition(slots + 3)
-    assert spread_scan(wide) is wide

@@ -162,7 +162,7 @@ def test_grouped_moments_match_numpy_with_null_and_hot_groups(spark):
     rows = [(g, *map(float, v)) for g, v in zip(groups, x)]
     df = spark.createDataFrame(rows, "g string, x0 double, x1 double, x2 double").repartition(5)
     cols = ["x0", "x1", "x2"]
-    per_group = collect_grouped_moments(df, cols, "g")
+    per_group = collect_grouped_moments(df, cols, "g", ["a", "b", "c", None, "absent"])
     assert set(per_group) == {"a", "b", "c", None}
     for key in per_group:
         block = np.array([v for g, v in zip(groups, x) if g == key])
@@ -172,7 +172,7 @@ def test_grouped_moments_match_numpy_with_null_and_hot_groups(spark):
         np.testing.assert_allclose(m.cov, np.cov(block.T, bias=True).reshape(3, 3), rtol=1e-9, atol=1e-9)
     whole = collect_moments(df, cols)
     np.testing.assert_allclose(whole.cov, np.cov(x.T, bias=True), rtol=1e-9)
-    assert collect_grouped_moments(df.filter("x0 < 0"), cols, "g") == {}
+    assert collect_grouped_moments(df.filter("x0 < 0"), cols, "g", ["a"]) == {}
 
 
 def test_train_and_evaluate_uses_every_complete_row_once(spark, keyed):
