@@ -8,15 +8,26 @@ no table of all keys is ever held in one place.
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.session import new_work_dir
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 40 << 20
 BROADCAST_ROWS = 500_000
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on between tasks, and an executor has several."""
+    pa.default_memory_pool().release_unused()
+    c_library = ctypes.CDLL(None)
+    if hasattr(c_library, "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """Bytes of all texts."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

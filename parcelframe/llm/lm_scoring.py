@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parcelframe.llm.blocks import with_blocks
+from parcelframe.llm.blocks import give_back_memory, with_blocks
 from parcelframe.llm.text_arrays import ASCII_LOWER, KeyLookup, Words, byte_contexts, counted, slices, sums
 from parcelframe.session import new_work_dir
 
@@ -165,8 +165,14 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
     """
     kept = [c for c in docs.columns if c.lower() not in {"text", "block", "training", *RESULTS}]
     docs = with_blocks(docs.select(*kept, F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training")))
+
+    def keys_of(block: pa.Table) -> pa.Table:
+        found = block_keys(block)
+        give_back_memory()
+        return found
+
     path = new_work_dir(docs.sparkSession, "text-keys")
-    docs.select("block", "text", "training").groupBy("block").applyInArrow(block_keys, "block int, kind int, key long, n long").write.parquet(path)
+    docs.select("block", "text", "training").groupBy("block").applyInArrow(keys_of, "block int, kind int, key long, n long").write.parquet(path)
     keys = docs.sparkSession.read.parquet(path)
     words, contexts = keys.filter(F.col("kind") == WORD), keys.filter(F.col("kind") == CONTEXT)
 
@@ -186,7 +192,9 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
     n_tokens, distinct = n_words + n_ends, n_distinct + (n_ends > 0)
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        return score_block(block, known, kept, n_tokens, distinct, n_ends)
+        scored = score_block(block, known, kept, n_tokens, distinct, n_ends)
+        give_back_memory()
+        return scored
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema), *(f"{c} {t}" for c, t in RESULTS.items())])
     return docs.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(score, schema)
