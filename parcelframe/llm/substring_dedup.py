@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parcelframe.llm.blocks import with_blocks
+from parcelframe.llm.blocks import give_back_memory, with_blocks
 from parcelframe.llm.text_arrays import KeyLookup, Words, slices, span_hashes, spread_values
 
 GEAR = (spread_values(256, 3) >> np.uint64(32)).astype(np.uint32)
@@ -104,8 +104,19 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     kept = [c for c in docs.columns if c.lower() not in ("text", "passages", "block", "place")]
     last = F.lit(2**63 - 2)
     docs = with_blocks(docs.select(*kept, "text")).withColumn("place", F.coalesce(F.col("doc_id").cast("long"), last))
-    found = docs.select("block", "place", "text").groupBy("block").applyInArrow(block_chunks, "block int, chunk long, least long, most long")
+
+    def chunks_of(block: pa.Table) -> pa.Table:
+        chunk_table = block_chunks(block)
+        give_back_memory()
+        return chunk_table
+
+    def cut(block: pa.Table, known: pa.Table) -> pa.Table:
+        remaining = cut_block(block, known, kept, min_words)
+        give_back_memory()
+        return remaining
+
+    found = docs.select("block", "place", "text").groupBy("block").applyInArrow(chunks_of, "block int, chunk long, least long, most long")
     everywhere = F.min("least").over(Window.partitionBy("chunk"))
     repeated = found.withColumn("least", everywhere).filter("least < most").select("block", "chunk", "least")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema), "text string", PASSAGES])
-    return docs.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(lambda block, known: cut_block(block, known, kept, min_words), schema)
+    return docs.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(cut, schema)
