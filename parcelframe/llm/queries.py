@@ -66,7 +66,7 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def grade_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of every document, and whether it is toxic at all."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = fit_severity(docs.join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = fit_severity(docs, read_table(spark, folder, "labels"))
     scored = score_severity(docs, model)
     return scored.select("doc_id", "expected_severity", "toxic_probability", (F.col("toxic_probability") >= 0.5).alias("toxic"))
 

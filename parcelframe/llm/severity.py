@@ -18,6 +18,7 @@ from parcelframe.llm.language_id import LETTERS_ONLY
 from parcelframe.llm.text_arrays import KeyLookup, Words, slices
 
 SAMPLE_TEXTS = 4000
+HASH_STEPS = 1 << 40
 MIN_TEXTS = 3
 STEPS = 300
 PENALTY = 0.02
@@ -97,18 +98,21 @@ def grades_of(toxic: np.ndarray, row: np.ndarray, word: np.ndarray) -> np.ndarra
     return np.unique(np.where(toxic == 1, 1 + (n[:, None] > cuts).sum(1), 0), return_inverse=True)[1]
 
 
-def fit_severity(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> SeverityModel | None:
-    """A model from about ``sample_texts`` toxic and as many other texts, drawn by hash.
+def fit_severity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> SeverityModel | None:
+    """A model from about ``sample_texts`` toxic and as many other documents, drawn by a hash of their id.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1); rows with nulls teach nothing.  Returns None without both
-    kinds.  The Spark driver receives this sample only.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with nulls teach
+    nothing, and an id labelled both ways counts as toxic.  Returns None without both kinds.  The sample is drawn
+    from the labels, so only its own texts leave the scan; the Spark driver receives one text for each of its ids.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text IS NOT NULL AND toxic IN (0, 1)")
-    n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    n = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(n) < 2:
         return None
     share = F.when(F.col("toxic") == 1, sample_texts / n[1]).otherwise(sample_texts / n[0])
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).toArrow()
+    drawn = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_STEPS)) < share * HASH_STEPS)
+    texts = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(drawn), "doc_id")
+    sample = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).toArrow()
     toxic = sample["toxic"].to_numpy()
     if len(set(toxic.tolist())) < 2:
         return None

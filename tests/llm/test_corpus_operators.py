@@ -62,7 +62,7 @@ OPERATORS = {
     "similar": join_similar,
     "personal data": sanitise_texts,
     "passages": drop_repeated_passages,
-    "severity": lambda d: score_severity(d, fit_severity(d.selectExpr("text", "CAST(doc_id % 2 AS int) AS toxic"))),
+    "severity": lambda d: score_severity(d, fit_severity(d, d.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS toxic"))),
 }
 
 
@@ -205,10 +205,21 @@ def test_severity_finds_held_out_toxic_texts(spark):
     rng = random.Random(5)
     rows = [(i, sentence(rng, "en", 40) + (" scum idiot" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scored = score_severity(docs.filter("doc_id >= 200"), fit_severity(docs.filter("doc_id < 200"))).collect()
+    labels = docs.filter("doc_id < 200").select("doc_id", "toxic")
+    scored = score_severity(docs.filter("doc_id >= 200"), fit_severity(docs, labels)).collect()
     assert all((r["toxic_probability"] > 0.5) == (r["toxic"] == 1) for r in scored)
 
 
+def test_severity_learns_from_repeated_and_partly_labelled_documents(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, "en", 40) + (" scum idiot" if i % 3 == 0 else "")) for i in range(200)]
+    docs = spark.createDataFrame(rows * 2 + [(None, "scum"), (500, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)] * 2 + [(160, None), (None, 1), (900, 1)], "doc_id long, toxic int")
+    scored = score_severity(docs, fit_severity(docs, labels)).filter("doc_id < 200").collect()
+    assert len(scored) == 400
+    assert all((r["toxic_probability"] > 0.5) == (r["doc_id"] % 3 == 0) for r in scored)
+
+
 def test_quality_keeps_plain_text_and_rejects_symbols(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(w + ("***" if i % 20 == 0 else "") for w in sentence(rng, "en", 100).split()), "en", "s") for i in range(300)]
