@@ -125,8 +125,11 @@ def merge_outcomes(df: DataFrame, key: str = "Id", file_col: str = "source_file"
 
 
 def merge_counts(df: DataFrame, key: str = "Id", file_col: str = "source_file", time_col: str = "recorded_at") -> DataFrame:
-    """Per drop file: n_rows, n_repeats, n_inserted, n_updated, n_stale."""
-    outcomes = merge_outcomes(df, key, file_col, time_col)
+    """Per drop file: n_rows, n_repeats, n_inserted, n_updated, n_stale.
+
+    Rows equal in key, file and time are copies of one version, so only these columns are read.
+    """
+    outcomes = merge_outcomes(df.select(quoted(key), file_col, time_col), key, file_col, time_col)
     return outcomes.groupBy(file_col).agg(
         F.sum("n_copies").alias("n_rows"),
         F.sum(F.col("n_copies") - 1).alias("n_repeats"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.operators.history import changed_columns, current_versions, dedupe_rows, merge_counts, upsert_latest, version_history
+from parcelframe.operators.history import changed_columns, dedupe_rows, merge_counts, version_history
 from parcelframe.plans.inputs import house_records
+from parcelframe.session import new_work_dir
+from parcelframe.sources.current_table import CurrentTable
 
 
 def dedupe_repeated_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,13 +17,17 @@ def dedupe_repeated_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_house_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The current version of each sale: all drops merged into an empty table keyed by Id.
+    """The current version of each sale, from a stored table keyed by Id.
 
-    Merging is one union and one keyed reduction, so merging every drop at
-    once equals merging them one at a time in any order.
+    The drops on record are merged at once, then the last one by name is merged into
+    the stored table, as each further drop would be.  The order makes no difference.
     """
     records = house_records(spark, folder)
-    return upsert_latest(records.limit(0), records)
+    table = CurrentTable(spark, new_work_dir(spark, "current-sales"), records.schema)
+    is_last = F.col("source_file").eqNullSafe(F.lit(records.agg(F.max("source_file")).first()[0]))
+    table.merge(records.filter(~is_last))
+    table.merge(records.filter(is_last))
+    return table.rows()
 
 
 def sale_record_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +41,10 @@ def id_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_counts_per_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Per drop file: rows inserted, updated, stale or repeated when upserted in file order."""
-    return merge_counts(house_records(spark, folder))
+    """Merge the drops into a stored table keyed by Id; per drop file, rows inserted, updated, stale or repeated in file order."""
+    records = house_records(spark, folder)
+    CurrentTable(spark, new_work_dir(spark, "current-sales"), records.schema).merge(records)
+    return merge_counts(records)
 
 
 def late_records_by_month(spark: SparkSession, folder: str) -> DataFrame:

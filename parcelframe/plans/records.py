@@ -83,11 +83,13 @@ def store_by_year(df: DataFrame, path: str, year_col: str = "YearSold") -> DataF
     """Write ``df`` partitioned by ``year_col``, replacing only the years present in ``df``.
 
     Dynamic partition overwrite leaves other years' folders untouched; NULL
-    years get a folder of their own.  Returns the whole folder read back, with
+    years get a folder of their own.  Rows are gathered by year first, and large
+    years split, so the number of files follows the data and not the tasks.  Returns the whole folder read back, with
     the year column last and its declared type.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", year_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(year_col)
         .parquet(path)

@@ -70,11 +70,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can inspect a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(folder, f"{name}.parquet")

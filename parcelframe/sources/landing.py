@@ -2,37 +2,25 @@
 
 ``DropIngestor`` loads each drop file exactly once.  A batch writes all its
 classified lines to its own folder, then records its files in an ingestion
-log; the log entry is the commit.  Readers see only logged batches, so a
-file lands whole or not at all, a stop between the two writes leaves nothing
-visible, and offering a file again adds nothing.
+log; the log entry is the commit.  Readers see a file's lines only in the
+batch that the log names for it, so a file lands whole or not at all, a stop
+at any point leaves nothing half visible, and offering a file again adds nothing.
 
-``EvolvingLanding`` appends parsed lines whose header may bring new columns;
-each append stores the columns its files have, and reading merges the Parquet
-schemas so older rows read NULL in newer columns.
+``EvolvingLanding`` appends parsed lines whose header may bring new columns.
+It keeps the order in which they first appeared; older rows read NULL there.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from parcelframe.schema import SALE_RECORD_COLUMNS
-from parcelframe.sources.drop_lines import (
-    STATUS_LOADED,
-    STATUS_QUARANTINED,
-    classify_lines,
-    file_headers,
-    parsed_records,
-    quarantined_lines,
-)
-
-
-def _read_or_none(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
-    try:
-        return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
-    except AnalysisException:
-        return None
+from parcelframe.schema import SALE_RECORD_COLUMNS, sale_record_struct
+from parcelframe.sources.drop_lines import classify_lines, file_headers, parsed_records, quarantined_lines
+from parcelframe.sources.files import read_written
 
 
 class DropIngestor:
@@ -46,52 +34,34 @@ class DropIngestor:
 
     def ingested_files(self) -> DataFrame:
         """``(source_file, batch_id)`` of every committed file."""
-        log = _read_or_none(self.spark, self.log_path)
-        if log is None:
-            return self.spark.createDataFrame([], "source_file string, batch_id int")
-        return log.select("source_file", F.col("batch_id").cast("int"))
+        log = read_written(self.spark, self.log_path, "source_file string, batch_id string")
+        return log.groupBy("source_file").agg(F.min("batch_id").alias("batch_id"))
 
-    def committed_batches(self) -> list[int]:
-        """Ids of committed batches (one small row per batch)."""
-        return sorted(r[0] for r in self.ingested_files().select("batch_id").distinct().collect())
-
-    def ingest(self, lines: DataFrame) -> int:
-        """Ingest the offered files not yet ingested; returns the batch id used.
+    def ingest(self, lines: DataFrame) -> str:
+        """Ingest the offered files not yet ingested; returns the id of the batch.
 
         Lines equal in ``(source_file, line_no)`` are copies and count once.
         """
-        batches = self.committed_batches()
-        batch_id = (batches[-1] + 1) if batches else 0
-        offered = lines.dropDuplicates(["source_file", "line_no"])
-        new = offered.join(self.ingested_files().select("source_file"), "source_file", "left_anti")
-        classified = classify_lines(new)
+        batch_id = f"batch-{uuid.uuid4().hex}"
+        new = lines.join(self.ingested_files().select("source_file"), "source_file", "left_anti")
         batch_path = f"{self.batches_path}/batch_id={batch_id}"
-        classified.write.mode("overwrite").parquet(batch_path)
-        written = self.spark.read.parquet(batch_path)
-        files = written.select("source_file").distinct().withColumn("batch_id", F.lit(batch_id))
-        files.write.mode("append").partitionBy("batch_id").parquet(self.log_path)
+        classify_lines(new.dropDuplicates(["source_file", "line_no"])).write.parquet(batch_path)
+        files = self.spark.read.parquet(batch_path).select("source_file").distinct()
+        files.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.log_path)
         return batch_id
 
-    def _committed_lines(self) -> DataFrame | None:
-        batches = self.committed_batches()
-        if not batches:
-            return None
-        data = self.spark.read.parquet(self.batches_path)
-        return data.filter(F.col("batch_id").isin(batches)).drop("batch_id")
+    def _committed_lines(self) -> DataFrame:
+        schema = T.StructType([*classify_lines_schema(self.spark).fields, T.StructField("batch_id", T.StringType())])
+        lines = read_written(self.spark, self.batches_path, schema)
+        return lines.join(self.ingested_files(), ["source_file", "batch_id"], "left_semi")
 
     def landing_table(self) -> DataFrame:
         """One row per loaded data line: source_file, line_no, Id to Remarks."""
-        lines = self._committed_lines()
-        if lines is None:
-            return self.spark.createDataFrame([], classify_lines_schema(self.spark)).transform(parsed_records)
-        return parsed_records(lines.filter(F.col("status") == STATUS_LOADED))
+        return parsed_records(self._committed_lines())
 
     def quarantine(self) -> DataFrame:
         """Malformed lines of ingested files, with reasons."""
-        lines = self._committed_lines()
-        if lines is None:
-            return self.spark.createDataFrame([], classify_lines_schema(self.spark)).transform(quarantined_lines)
-        return quarantined_lines(lines.filter(F.col("status") == STATUS_QUARANTINED))
+        return quarantined_lines(self._committed_lines())
 
 
 def classify_lines_schema(spark: SparkSession):
@@ -116,17 +86,26 @@ class EvolvingLanding:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.rows_path = f"{path.rstrip('/')}/rows"
+        self.columns_path = f"{path.rstrip('/')}/extra_columns"
+
+    def extra_columns(self) -> list[str]:
+        """Columns outside the standard, in order of first appearance."""
+        known = read_written(self.spark, self.columns_path, "position int, name string")
+        return [r["name"] for r in known.orderBy("position").collect()]
 
     def append(self, lines: DataFrame) -> list[str]:
-        """Parse and append the given files; returns the extra columns they brought."""
-        extras = extra_header_columns(lines)
-        parsed = parsed_records(classify_lines(lines, extras), extras)
-        parsed.write.mode("append").parquet(self.path)
+        """Parse and append the given files; returns the extra columns their headers name."""
+        extras, known = extra_header_columns(lines), self.extra_columns()
+        new = [c for c in extras if c not in known]
+        if new:
+            places = [(len(known) + i, c) for i, c in enumerate(new)]
+            self.spark.createDataFrame(places, "position int, name string").coalesce(1).write.mode("append").parquet(self.columns_path)
+        parsed_records(classify_lines(lines, extras), extras).write.mode("append").parquet(self.rows_path)
         return extras
 
     def table(self) -> DataFrame:
-        """All appended rows: standard columns first, then extra columns as merged."""
-        merged = self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        leading = ["source_file", "line_no", *SALE_RECORD_COLUMNS]
-        return merged.select(*leading, *[c for c in merged.columns if c not in leading])
+        """All appended rows: standard columns, then the extra ones."""
+        place = [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
+        extras = [T.StructField(c, T.StringType()) for c in self.extra_columns()]
+        return read_written(self.spark, self.rows_path, T.StructType([*place, *sale_record_struct().fields, *extras]))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelframe.operators.cleaning import refine_numeric_text
-from parcelframe.operators.history import current_versions
 from parcelframe.operators.lookup import code_lookup, normalize_code
 from parcelframe.operators.regression import LinearModel
 from parcelframe.plans.scoring import price_requests
 from parcelframe.schema import ID_COLUMN
+from parcelframe.sources.current_table import CurrentTable
 from parcelframe.sources.drop_lines import classify_lines, parsed_records, quarantined_lines
 
 # State for keyed streaming aggregates lives in RocksDB, on local disk with
@@ -80,26 +80,15 @@ def refined_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_current_records(spark: SparkSession, inbox: str, schema: T.StructType, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the current version of each sale while records arrive; returns the current table.
 
-    A keyed streaming aggregate holds, per Id, the greatest version seen so
-    far (late rows are applied; no watermark drops them).  Each micro-batch
-    emits the Ids it changed to ``changes/batch_id=N``; the current table is
-    the greatest version per Id across the change log.
+    Each micro-batch is merged into a stored table keyed by Id.  Late rows are
+    applied, and a batch replayed after a stop changes nothing, so the stream
+    itself keeps no state.
     """
-    _use_rocksdb_state(spark)
+    table = CurrentTable(spark, f"{out_dir}/current", schema)
     records = arriving_files(spark, inbox, schema, files_per_batch)
-    latest = current_versions(records)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/changes", batch_id))
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer = records.writeStream.foreachBatch(lambda batch, _: table.merge(batch)).option("checkpointLocation", f"{out_dir}/_checkpoint")
     _run_to_end(writer)
-    return current_output(spark, out_dir)
-
-
-def current_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current version per Id from the change log of ``stream_current_records``."""
-    return current_versions(spark.read.parquet(f"{out_dir}/changes").drop("batch_id"))
+    return table.rows()
 
 
 def stream_quality_counts(

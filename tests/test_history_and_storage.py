@@ -8,7 +8,10 @@ from parcelframe.operators.history import current_versions, merge_outcomes, upse
 from parcelframe.plans import records
 from parcelframe.plans.inputs import house_records, refined_records
 from parcelframe.session import new_work_dir
-from parcelframe.sources.files import write_parquet
+from parcelframe.schema import SALE_RECORD_COLUMNS
+from parcelframe.sources.current_table import CurrentTable
+from parcelframe.sources.drop_lines import classify_lines
+from parcelframe.sources.landing import DropIngestor, EvolvingLanding
 
 
 def _rows(df):
@@ -65,3 +68,42 @@ def test_projected_current_versions_pick_the_same_rows(spark, odd_dir):
     projected = current_versions(df, columns=["SalePrice", "Neighborhood", "LivingArea", "Id"])
     assert projected.columns == kept
     assert whole.exceptAll(projected).count() == 0 and projected.exceptAll(whole).count() == 0
+
+
+def test_current_table_merges_in_any_order_and_twice(spark):
+    schema = "Id long, price int, source_file string, recorded_at int"
+    first = spark.createDataFrame([(1, 10, "a", 1), (2, 20, "a", 5), (3, 30, "a", 1), (3, 30, "a", 1)], schema)
+    second = spark.createDataFrame([(1, 11, "b", 2), (2, 21, "b", 4), (3, 31, "b", 1), (4, None, "b", 1)], schema)
+    expected = [(1, 11, "b", 2), (2, 20, "a", 5), (3, 31, "b", 1), (4, None, "b", 1)]
+    for drops in ([first, second, second], [second, first, second]):
+        table = CurrentTable(spark, new_work_dir(spark, "current-test"), first.schema, n_buckets=3)
+        assert table.rows().count() == 0
+        for drop in drops:
+            table.merge(drop)
+        assert _rows(table.rows()) == expected
+
+
+def test_partly_visible_log_loads_each_line_once(spark):
+    header = ",".join(SALE_RECORD_COLUMNS)
+    line = "7" + "," * (len(SALE_RECORD_COLUMNS) - 1)
+    lines = spark.createDataFrame([(f, n, text) for f in ("a", "b") for n, text in ((1, header), (2, line), (3, "short"))], "source_file string, line_no long, line string")
+    ingestor = DropIngestor(spark, new_work_dir(spark, "ingest-test"))
+    classify_lines(lines).write.parquet(f"{ingestor.batches_path}/batch_id=stopped")
+    # As after a stop while the log was written: only one of the batch's two files is in it.
+    spark.createDataFrame([("a", "stopped")], "source_file string, batch_id string").write.parquet(ingestor.log_path)
+    assert [r["source_file"] for r in ingestor.landing_table().collect()] == ["a"]
+    for _ in range(2):
+        ingestor.ingest(lines)
+    assert sorted((r["source_file"], r["Id"]) for r in ingestor.landing_table().collect()) == [("a", 7), ("b", 7)]
+    assert sorted((r["source_file"], r["reason"]) for r in ingestor.quarantine().collect()) == [("a", "field_count"), ("b", "field_count")]
+
+
+def test_extra_columns_keep_their_order_of_appearance(spark):
+    standard = ",".join(SALE_RECORD_COLUMNS)
+    landing = EvolvingLanding(spark, new_work_dir(spark, "evolving-test"))
+    for file, extra in (("a", ["Zeta"]), ("b", ["Mid", "Alpha"]), ("c", [])):
+        rows = [(file, 1, ",".join([standard, *extra])), (file, 2, "7" + "," * (len(SALE_RECORD_COLUMNS) - 1) + "".join(f",{c.lower()}" for c in extra))]
+        landing.append(spark.createDataFrame(rows, "source_file string, line_no long, line string"))
+    table = landing.table()
+    assert table.columns[-3:] == ["Zeta", "Mid", "Alpha"]
+    assert _rows(table.select("source_file", "Zeta", "Mid", "Alpha").fillna("-")) == [("a", "zeta", "-", "-"), ("b", "-", "mid", "alpha"), ("c", "-", "-", "-")]

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from parcelframe.operators.cleaning import refine_numeric_text
 from parcelframe.operators.moments import Moments
 from parcelframe.operators.regression import evaluation_metrics, fit_by_group, fit_linear_regression, r2_score, regression_errors
 from parcelframe.plans import price_model
-from parcelframe.plans.inputs import model_features, refined_records
+from parcelframe.plans.inputs import current_model_records, model_features, refined_records
+from parcelframe.plans.scoring import suspect_sale_prices
 from parcelframe.schema import ID_COLUMN, LABEL_COLUMN
 
 
@@ -193,3 +195,18 @@ def test_train_and_evaluate_uses_every_complete_row_once(spark, keyed):
     assert by_key["n_train"] == expected["n_train"] and by_key["n_test"] == expected["n_test"]
     assert by_key["mae"] == pytest.approx(expected["mae"], rel=1e-9)
     assert by_key["r2"] == pytest.approx(expected["r2"], rel=1e-9)
+
+
+def test_suspect_prices_are_the_far_residuals_of_current_sales(spark, odd_dir):
+    current = current_model_records(spark, odd_dir)
+    refined = refine_numeric_text(current)
+    features = model_features(refined)
+    rows = price_model.model_rows(refined, features).select(ID_COLUMN, LABEL_COLUMN, *features).toPandas()
+    x, y = rows[features].to_numpy(float), rows[LABEL_COLUMN].to_numpy(float)
+    centred = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
+    beta = _lstsq(centred, y)
+    residual = y - beta[0] - centred @ beta[1:]
+    z = residual / residual.std()
+    expected = {int(i): v for i, v in zip(rows[ID_COLUMN], z) if abs(v) > 3}
+    found = {r["Id"]: r["z_score"] for r in suspect_sale_prices(spark, odd_dir).collect()}
+    assert expected and found == pytest.approx(expected, rel=1e-6)
