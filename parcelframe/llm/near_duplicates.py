@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from parcelframe.llm.text_arrays import FACTOR, Words, mix, slices, spread_values, windows
 from parcelframe.session import new_work_dir
@@ -185,8 +184,8 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     texts = rows.filter("text_key IS NOT NULL").groupBy("text_key").agg(F.count("*").alias("copies"), F.min("row").alias("row"))
     banded = rows.select("row", "bands").join(texts.select("row", "text_key"), "row").select("text_key", F.explode("bands").alias("band"))
-    hub = F.min("text_key").over(Window.partitionBy("band"))
-    groups = connected(banded.select(F.col("text_key").alias("a"), hub.alias("b")).filter("a <> b").distinct())
+    hubs = banded.groupBy("band").agg(F.min("text_key").alias("b"), F.max("text_key").alias("last")).filter("b < last")
+    groups = connected(banded.join(hubs, "band").select(F.col("text_key").alias("a"), "b").filter("a <> b").distinct())
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE_TEXTS).cast("int").alias("parts"))
     tiles = max(1, groups.count() // TILE_TEXTS)
