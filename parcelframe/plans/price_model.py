@@ -198,7 +198,7 @@ def cross_validate_price_model(spark: SparkSession, folder: str) -> DataFrame:
     moments are the merge of the other four, so the five fits cost no
     further scan.  A
     second pass scores every row with its fold's model (a five-row table,
-    broadcast) and aggregates the errors per fold.
+    broadcast) and aggregates the errors per fold; a fold without rows has no errors.
     """
     refined = refined_records(spark, folder, keep_id=True)
     features = model_features(refined)
@@ -222,8 +222,8 @@ def cross_validate_price_model(spark: SparkSession, folder: str) -> DataFrame:
         F.col("intercept")
         + sum(F.col("coefficients")[i] * F.col(f"`{c}`").cast("double") for i, c in enumerate(features)),
     )
-    metrics = evaluation_metrics(scored, LABEL_COLUMN, PREDICTED, ["fold", "n_train"])
-    return metrics.select("fold", "n_train", F.col("n").alias("n_test"), "mae", "mse", "r2").orderBy("fold")
+    metrics = models.select("fold", "n_train").join(evaluation_metrics(scored, LABEL_COLUMN, PREDICTED, ["fold"]), "fold", "left")
+    return metrics.select("fold", "n_train", F.coalesce("n", F.lit(0)).alias("n_test"), "mae", "mse", "r2").orderBy("fold")
 
 
 def drift_of_feature_means_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -162,5 +162,10 @@ def profile_table(df: DataFrame, label: str, out_dir: str | None = None) -> Data
 
 
 def profile_refined_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile of the refined records, with its parts stored in a fresh folder."""
-    return profile_table(refined_records(spark, folder), LABEL_COLUMN, new_work_dir(spark, "profile"))
+    """Profile of the refined records, with its parts stored in a fresh folder.
+
+    The refined table is stored there first, so the passes of the profile read numbers instead of parsing text again.
+    """
+    out_dir = new_work_dir(spark, "profile")
+    write_parquet(refined_records(spark, folder), f"{out_dir}/refined")
+    return profile_table(read_parquet(spark, f"{out_dir}/refined"), LABEL_COLUMN, out_dir)
