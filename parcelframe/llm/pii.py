@@ -1,29 +1,33 @@
 """Personal data in texts, and terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  The corpus then tells which
-other terms disclose them: for a term t that stands in the same lines as an entity e,
+other terms disclose them: for a term t that stands in the same windows of words as an entity e,
 
     disclosure = log(P(e | t) / P(e)) / -log P(e)
 
-is the share of the entity's information that the term reveals, 1 if the term never occurs without it.
+is the share of the entity's information that the term reveals, near 1 if the term never occurs without it.
+Every co-occurrence counts, as most entities stand in one text only; P(e | t) is smoothed by P(e), so a term seen once
+weighs less than one seen often.
 Terms over the upper threshold are removed, those over the lower one generalised to a placeholder.
-Equal lines count once, so copies of a text are no evidence.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.llm.language_id import LETTERS_ONLY
-from parcelframe.llm.text_arrays import Words, slices, small_batches
+from parcelframe.llm.text_arrays import Words, counted, slices, small_batches
 from parcelframe.session import new_work_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -36,7 +40,10 @@ WORD = re.compile("[A-Za-z\x80-\U0010ffff]+")
 LIKELY = "@|[0-9][ .-]?[0-9]|[+][0-9]"
 
 FILTER_BITS = 1 << 23
-MIN_LINES = 3
+#: A window is two neighbouring runs of so many words, so every word stands in two windows.
+HALF_WINDOW = 10
+#: The weight of P(e) in P(e | t), as a number of windows.
+PRIOR_WINDOWS = 1
 GENERALISED, REMOVED = 0.8, 0.95
 
 Span = tuple[str, int, int]
@@ -69,78 +76,122 @@ def personal_data(text: str) -> list[Span]:
     return spans
 
 
-def term_hashes(column: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, term) for each distinct term of each text; ``wanted``: a bit for each low part of the hashes that count."""
-    rows, terms = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for first, _, data, at in slices(pc.utf8_lower(column)):
+def windowed_terms(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Terms and in how many windows each stands, and the number of all windows; ``wanted``: a bit for each low part of the hashes that count."""
+    terms, counts, all_windows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for _, _, data, at in slices(pc.utf8_lower(column)):
         words = Words(np.frombuffer(data.tobytes().translate(LETTERS_ONLY), np.uint8), at)
-        row, term = words.documents(), words.hashes()
-        if wanted is not None:
-            hit = wanted[term % np.uint64(FILTER_BITS)]
-            row, term = row[hit], term[hit]
-        order = np.lexsort((term, row))
-        row, term = row[order], term[order]
-        new = np.append(True, (row[1:] != row[:-1]) | (term[1:] != term[:-1]))[: len(row)]
-        rows.append(first + row[new])
-        terms.append(term[new])
-    return np.concatenate(rows), np.concatenate(terms)
-
-
-def hashed(values: list[str]) -> np.ndarray:
-    return np.array([xxhash.xxh3_64_intdigest(v) for v in values], np.uint64).view(np.int64)
+        windows = np.maximum(1, -(-words.counts // HALF_WINDOW)) + 1
+        half = np.repeat(np.cumsum(windows) - windows, words.counts) + (np.arange(len(words.starts)) - np.repeat(words.first[:-1], words.counts)) // HALF_WINDOW
+        all_windows += int(windows.sum())
+        term = words.hashes()
+        hit = wanted[term % np.uint64(FILTER_BITS)]
+        half, term = half[hit], term[hit]
+        order = np.lexsort((half, term))
+        half, term = half[order], term[order]
+        same = term[1:] == term[:-1]
+        new = np.append(True, ~same | (half[1:] != half[:-1]))[: len(term)]
+        half, term = half[new], term[new]
+        shares_next = np.append((term[1:] == term[:-1]) & (half[1:] == half[:-1] + 1), False)[: len(term)]
+        terms.append(term)
+        counts.append(2 - shares_next.astype(np.int64))
+    return *counted(np.concatenate(terms), np.concatenate(counts)), all_windows
+
+
+def hashed(value: str) -> int:
+    return int(np.uint64(xxhash.xxh3_64_intdigest(value)).astype(np.int64))
 
 
 def entity_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each line with personal data: document, entity, line and each other term of the line."""
+    """For each text and entity in it: how many windows hold the entity (a row without a term), and how many each other term with it."""
     for batch in small_batches(batches):
         batch = batch.filter(pc.fill_null(pc.match_substring_regex(batch["text"], LIKELY), False))
-        ids, entities, lines, rest = [], [], [], []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            held: dict[tuple[int, int], list[Span]] = {}
-            for span in personal_data(text):
-                end = text.find("\n", span[2])
-                held.setdefault((text.rfind("\n", 0, span[1]) + 1, end if end >= 0 else len(text)), []).append(span)
-            for (start, end), spans in held.items():
-                others = text[start:end]
-                for _, a, b in spans:
-                    others = others[: a - start] + " " * (b - a) + others[b - start :]
-                for value in {text[a:b] for _, a, b in spans}:
-                    ids.append(row)
-                    entities.append(value)
-                    lines.append(text[start:end])
-                    rest.append(others)
-        row, term = term_hashes(pa.array(rest, pa.string()))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(pa.array(ids, pa.int64())).take(pa.array(row)), pa.array(hashed(entities)[row]), pa.array(hashed(lines)[row]), pa.array(term.view(np.int64))],
-            ["doc_id", "entity", "line", "term"],
-        )
-
-
-def disclosing_terms(docs: DataFrame, found: DataFrame, generalised: float) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the terms at or over the threshold, over all lines of the corpus."""
-    evidence = found.groupBy("entity", "term").agg(F.count("*").alias("together"), F.countDistinct("line").alias("lines")).filter(F.col("lines") >= MIN_LINES)
+        entities, terms, counts = [], [], []
+        for text in batch["text"].to_pylist():
+            spans = personal_data(text)
+            if not spans:
+                continue
+            words = list(WORD.finditer(text))
+            starts, ends = [m.start() for m in words], [m.end() for m in words]
+            covered = [(bisect_right(ends, a), bisect_left(starts, b)) for _, a, b in spans]
+            own = {word for first, end in covered for word in range(first, end)}
+            together: dict[tuple[str, int | None], set[int]] = defaultdict(set)
+            for (_, a, b), (first, _) in zip(spans, covered):
+                half = max(0, min(first, len(words) - 1)) // HALF_WINDOW
+                together[text[a:b], None] |= {half, half + 1}
+                near = [word for word in range(max(0, half - 1) * HALF_WINDOW, min(len(words), (half + 2) * HALF_WINDOW)) if word not in own]
+                for word, term in zip(near, one_term_each([words[word][0] for word in near])):
+                    there = word // HALF_WINDOW
+                    together[text[a:b], term] |= {half, half + 1} & {there, there + 1}
+            for (entity, term), windows in together.items():
+                entities.append(hashed(entity))
+                terms.append(term)
+                counts.append(len(windows))
+        term = pa.array(terms, pa.uint64()).view(pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(entities, pa.int64()), term, pa.array(counts, pa.int64())], ["entity", "term", "n"])
+
+
+def term_filter(terms: DataFrame) -> Broadcast:
+    """A bit for the low part of each term's hash, on every executor."""
     slot = F.pmod("term", F.lit(FILTER_BITS))
-    bits = evidence.groupBy((slot / 32).cast("int").alias("part")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(term, {FILTER_BITS}) % 32 as int))")).alias("bits")).collect()
+    bits = terms.groupBy((slot / 32).cast("int").alias("part")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(term, {FILTER_BITS}) % 32 as int))")).alias("bits")).collect()
     words = np.zeros(FILTER_BITS // 32, np.uint32)
     for row in bits:
         words[row["part"]] = row["bits"]
-    wanted = docs.sparkSession.sparkContext.broadcast(words)
+    return terms.sparkSession.sparkContext.broadcast(words)
+
+
+def wanted_terms(bits: Broadcast) -> np.ndarray:
+    return np.unpackbits(bits.value.view(np.uint8), bitorder="little").astype(bool)
+
+
+def disclosing_terms(docs: DataFrame, generalised: float) -> DataFrame:
+    """``term`` and the highest ``disclosure`` of an entity by it, for terms at or over the threshold, over all windows of the corpus."""
+    path = new_work_dir(docs.sparkSession, "entity-terms")
+    docs.select("text").mapInArrow(entity_terms, "entity long, term long, n long").groupBy("entity", "term").agg(F.sum("n").alias("together")).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    evidence = found.filter("term IS NOT NULL")
+    wanted = term_filter(evidence)
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask = np.unpackbits(wanted.value.view(np.uint8), bitorder="little").astype(bool)
+        mask = wanted_terms(wanted)
         for batch in batches:
-            lines = pc.list_flatten(pc.split_pattern(pc.fill_null(batch["text"], ""), "\n"))
-            terms, n = np.unique(term_hashes(lines, mask)[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(terms.view(np.int64), 0)), pa.array(np.append(n, 0)), pa.array(np.append(np.zeros(len(n), np.int64), len(lines)))], ["term", "n", "lines"])
+            terms, n, windows = windowed_terms(batch["text"], mask)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(terms.view(np.int64), 0)), pa.array(np.append(n, 0)), pa.array(np.append(np.zeros(len(n), np.int64), windows))], ["term", "n", "windows"])
 
-    counts = docs.select("text").mapInArrow(count_terms, "term long, n long, lines long").groupBy("term").agg(F.sum("n").alias("alone"), F.sum("lines").alias("all lines"))
+    counts = docs.select("text").mapInArrow(count_terms, "term long, n long, windows long").groupBy("term").agg(F.sum("n").alias("alone"), F.sum("windows").alias("all windows"))
     path = new_work_dir(docs.sparkSession, "term-counts")
     counts.write.parquet(path)
     counts = docs.sparkSession.read.parquet(path)
-    all_lines = counts.agg(F.sum("all lines")).first()[0] or 1
-    entities = found.groupBy("entity").agg((F.countDistinct("doc_id", "line") / all_lines).alias("p"))
-    disclosure = F.log(F.col("together") / F.col("alone") / F.col("p")) / -F.log("p")
-    return evidence.join(counts, "term").join(entities, "entity").select("entity", "term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= generalised)
+    all_windows = counts.agg(F.sum("all windows")).first()[0] or 1
+    entities = found.filter("term IS NULL").select("entity", (F.col("together") / all_windows).alias("p"))
+    given_term = (F.col("together") + PRIOR_WINDOWS * F.col("p")) / (F.col("alone") + PRIOR_WINDOWS)
+    disclosure = F.try_divide(F.log(given_term / F.col("p")), -F.log("p"))
+    scored = evidence.join(counts, "term").join(entities, "entity").select("term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= generalised)
+    return scored.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def exposed_documents(docs: DataFrame, risky: DataFrame) -> DataFrame:
+    """``exposed doc_id`` and ``disclosing terms`` of every document that holds any."""
+    wanted = term_filter(risky)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def terms_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mask = wanted_terms(wanted)
+        for batch in batches:
+            for first, _, data, at in slices(pc.utf8_lower(batch["text"])):
+                words = Words(np.frombuffer(data.tobytes().translate(LETTERS_ONLY), np.uint8), at)
+                row, term = words.documents(), words.hashes()
+                hit = mask[term % np.uint64(FILTER_BITS)]
+                row, term = row[hit], term[hit]
+                order = np.lexsort((term, row))
+                row, term = row[order], term[order]
+                new = np.append(True, (row[1:] != row[:-1]) | (term[1:] != term[:-1]))[: len(row)]
+                row, term = row[new], term[new]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(first + row)), pa.array(term.view(np.int64))], ["exposed doc_id", "term"])
+
+    held = docs.select("doc_id", "text").mapInArrow(terms_held, f"`exposed doc_id` {id_type}, term long")
+    return held.join(risky, "term").groupBy("exposed doc_id").agg(F.collect_set(F.struct("term", "disclosure")).alias("disclosing terms"))
 
 
 def sanitised(texts: pa.Array, terms: pa.Array, removed: float) -> pa.Array:
@@ -180,20 +231,14 @@ def sanitise_texts(docs: DataFrame, generalised: float = GENERALISED, removed: f
     """``docs`` with personal data in ``text`` replaced by placeholders and disclosing terms generalised or removed.
 
     ``spans`` lists what was replaced: ``kind`` (``email``, ``ip``, ``card``, ``phone``, then ``term``), ``start`` and
-    ``end`` in characters of the old text, by kind and place.  Terms are looked for in the documents that hold the
-    entity they disclose.  Null texts stay null, without spans; a column named ``spans`` is replaced.
+    ``end`` in characters of the old text, by kind and place.  Terms are looked for in the documents that may hold personal
+    data.  Null texts stay null, without spans; a column named ``spans`` is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != "spans"]
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    path = new_work_dir(docs.sparkSession, "entity-terms")
-    docs.select("doc_id", "text").mapInArrow(entity_terms, f"doc_id {id_type}, entity long, line long, term long").write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    risky = disclosing_terms(docs, found, generalised)
-    listed = (
-        found.select("doc_id", "entity").distinct().join(risky, "entity")
-        .groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
-        .groupBy(F.col("doc_id").alias("exposed doc_id")).agg(F.collect_list(F.struct("term", "disclosure")).alias("disclosing terms"))
-    )
+    path = new_work_dir(docs.sparkSession, "disclosing-terms")
+    disclosing_terms(docs, generalised).write.parquet(path)
+    risky = docs.sparkSession.read.parquet(path)
+    listed = exposed_documents(docs.filter(F.col("text").rlike(LIKELY)), risky)
 
     @F.arrow_udf("text string, spans array<struct<kind: string, start: long, end: long>>")
     def sanitise(texts: pa.Array, terms: pa.Array) -> pa.Array:

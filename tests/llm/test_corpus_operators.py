@@ -193,6 +193,14 @@ def test_terms_that_disclose_an_entity(spark):
     assert found[9]["text"] == rows[9][1]
 
 
+def test_terms_of_an_entity_seen_once(spark):
+    # Made-up texts: "zanzibar" stands once beside the only address, and once in a text without it.
+    rows = [(0, "the plan of zanzibar mail me@x.example.org"), (1, "the plan of zanzibar"), (2, None)] + [(i, f"the plan of mail {i}") for i in range(3, 3000)]
+    found = {r["doc_id"]: r["text"] for r in sanitise_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == "the plan of [TERM] mail [EMAIL]"
+    assert found[2] is None and found[9] == rows[9][1]
+
+
 def test_benchmark_templates(spark):
     asked = "If Anna Smith buys 12 apples for 3 dollars each and sells 12 of them, how much money does she lose or win in 3 weeks?"
     given = asked.replace("Anna Smith", "Bob Jones").replace("12", "17").replace("dollars", "euros")
