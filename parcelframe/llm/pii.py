@@ -231,14 +231,14 @@ def sanitise_texts(docs: DataFrame, generalised: float = GENERALISED, removed: f
     """``docs`` with personal data in ``text`` replaced by placeholders and disclosing terms generalised or removed.
 
     ``spans`` lists what was replaced: ``kind`` (``email``, ``ip``, ``card``, ``phone``, then ``term``), ``start`` and
-    ``end`` in characters of the old text, by kind and place.  Terms are looked for in the documents that may hold personal
-    data.  Null texts stay null, without spans; a column named ``spans`` is replaced.
+    ``end`` in characters of the old text, by kind and place.  Terms are replaced in every document that holds them, also
+    where the entity they disclose does not stand.  Null texts stay null, without spans; a column named ``spans`` is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != "spans"]
     path = new_work_dir(docs.sparkSession, "disclosing-terms")
     disclosing_terms(docs, generalised).write.parquet(path)
     risky = docs.sparkSession.read.parquet(path)
-    listed = exposed_documents(docs.filter(F.col("text").rlike(LIKELY)), risky)
+    listed = exposed_documents(docs, risky)
 
     @F.arrow_udf("text string, spans array<struct<kind: string, start: long, end: long>>")
     def sanitise(texts: pa.Array, terms: pa.Array) -> pa.Array:

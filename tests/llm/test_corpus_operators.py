@@ -198,6 +198,7 @@ def test_terms_of_an_entity_seen_once(spark):
     rows = [(0, "the plan of zanzibar mail me@x.example.org"), (1, "the plan of zanzibar"), (2, None)] + [(i, f"the plan of mail {i}") for i in range(3, 3000)]
     found = {r["doc_id"]: r["text"] for r in sanitise_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0] == "the plan of [TERM] mail [EMAIL]"
+    assert found[1] == "the plan of [TERM]"
     assert found[2] is None and found[9] == rows[9][1]
 
 
