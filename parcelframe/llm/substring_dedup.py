@@ -1,7 +1,7 @@
 """Removal of passages that repeat across documents, by content-defined chunks.
 
-A gear rolling hash over the last bytes decides where a chunk ends, so equal passages are cut
-alike wherever they stand, and an insertion shifts no later boundary.  A chunk is identified by the
+A chunk ends where a gear rolling hash is the least within a sliding window, so equal passages are cut
+alike wherever they stand, an insertion shifts no later boundary, and no chunk within a text is longer than a window.  A chunk is identified by the
 digest of its bytes.  Blocks of documents send each distinct chunk once; they get back those that a document with a
 smaller id holds too, and cut out runs of them that reach the least length.
 """
@@ -20,8 +20,10 @@ from parcelframe.llm.text_arrays import KeyLookup, Words, slices, span_hashes, s
 GEAR = (spread_values(256, 3) >> np.uint64(32)).astype(np.uint32)
 CHUNK_VALUES = spread_values(256, 4)
 GEAR_BYTES = 16
-MEAN_CHUNK = 32
-#: Whole chunks cover a passage but for its ends, about 60 bytes: 20 words in them stand for a passage of some 30.
+#: Chunks have half a window on average.
+WINDOW_BYTES = 64
+#: Whole chunks cover a passage but for its ends, about 60 bytes and never more than two windows and a hash: 20 words in them
+#: stand for a passage of some 30, and 50 words of ordinary length always hold them.
 MIN_WORDS = 20
 PASSAGES = "passages array<struct<start: long, end: long, n_words: long, first_doc_id: long>>"
 
@@ -35,12 +37,24 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def least_in_window(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The places where a hash is the least of some window within a document, the last of equal ones."""
+    n = len(hashes)
+    least, span = hashes.astype(np.uint64) << np.uint64(32) | np.arange(n, 0, -1, dtype=np.uint64), 1
+    while span < WINDOW_BYTES:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    first, end = at[:-1] + GEAR_BYTES - 1, at[1:] - WINDOW_BYTES + 1  # hashes before the first reach into the document before
+    steps = np.zeros(n + 1, np.int8)
+    steps[first[first < end]] += 1
+    steps[end[first < end]] -= 1
+    places = n - (least[np.cumsum(steps, dtype=np.int8)[: len(least)] > 0] & np.uint64(2**32 - 1)).astype(np.int64)
+    return places[np.append(True, places[1:] != places[:-1])[: len(places)]]
+
+
 def chunks(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end, document and digest of every chunk; each document starts one."""
-    ends_chunk = np.append(gear_hashes(data) < np.uint32(2**32 // MEAN_CHUNK), False) if len(data) else np.zeros(1, bool)
-    for k in range(GEAR_BYTES - 1):  # hashes that reach into the document before
-        ends_chunk[np.minimum(at[:-1] + k, len(data))] = False
-    starts = np.union1d(np.flatnonzero(ends_chunk[:-1]) + 1, at[:-1])
+    starts = np.union1d(least_in_window(gear_hashes(data), at) + 1, at[:-1])
     starts = starts[starts < len(data)]
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
     return starts, ends, np.searchsorted(at, starts, "right") - 1, span_hashes(data, starts, ends, CHUNK_VALUES)

@@ -149,6 +149,14 @@ def test_repeated_passages_leave_the_smallest_id(docs, texts):
         assert texts[41][cut["start"] : cut["end"]] in texts[20]
 
 
+def test_every_repeated_passage_of_fifty_words(spark):
+    rng = random.Random(5)
+    passages = [sentence(rng, "en", 51) for _ in range(400)]
+    rows = [(i, f"{sentence(rng, 'en', 30)} {passages[i % 400]} {sentence(rng, 'en', 30)}") for i in range(800)]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).filter("size(passages) > 0")
+    assert sorted(r["doc_id"] for r in found.select("doc_id").collect()) == list(range(400, 800))
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
