@@ -2,7 +2,8 @@
 
 A chunk ends where a gear rolling hash is the least within a sliding window, so equal passages are cut
 alike wherever they stand, an insertion shifts no later boundary, and no chunk within a text is longer than a window.  A chunk is identified by the
-digest of its bytes.  Blocks of documents send each distinct chunk once; they get back those that a document with a
+digest of its bytes and those of the chunk after it, so chunks that other documents hold apart from each other make no
+passage.  Blocks of documents send each distinct pair once; they get back those that a document with a
 smaller id holds too, and cut out runs of them that reach the least length.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parcelframe.llm.blocks import give_back_memory, with_blocks
-from parcelframe.llm.text_arrays import KeyLookup, Words, slices, span_hashes, spread_values
+from parcelframe.llm.text_arrays import FACTOR, KeyLookup, Words, mix, slices, span_hashes, spread_values
 
 GEAR = (spread_values(256, 3) >> np.uint64(32)).astype(np.uint32)
 CHUNK_VALUES = spread_values(256, 4)
@@ -53,15 +54,17 @@ def least_in_window(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def chunks(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, document and digest of every chunk; each document starts one."""
+    """Start, end and document of every chunk, and a digest of it and the next one of its document; each document starts one."""
     starts = np.union1d(least_in_window(gear_hashes(data), at) + 1, at[:-1])
     starts = starts[starts < len(data)]
     ends = np.append(starts[1:], len(data)) if len(starts) else starts
-    return starts, ends, np.searchsorted(at, starts, "right") - 1, span_hashes(data, starts, ends, CHUNK_VALUES)
+    document, digest = np.searchsorted(at, starts, "right") - 1, span_hashes(data, starts, ends, CHUNK_VALUES)
+    following = np.append(np.where(document[1:] == document[:-1], digest[1:], np.uint64(0)), np.uint64(0))[: len(digest)]
+    return starts, ends, document, mix(digest * np.uint64(FACTOR) + following)
 
 
 def block_chunks(block: pa.Table) -> pa.Table:
-    """The distinct chunks of a block, with the smallest and largest ids of their documents."""
+    """The distinct pairs of chunks of a block, with the smallest and largest ids of their documents."""
     ids = block["place"].to_numpy()
     parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for first, _, data, at in slices(block["text"]):
@@ -89,6 +92,7 @@ def cut_block(block: pa.Table, repeated: pa.Table, columns: list[str], min_words
         run = np.flatnonzero(edge)
         last = np.append(run[1:], len(again)) - 1
         run, last = run[again[run]], last[again[run]]
+        last = last + (np.append(document, -1)[last + 1] == document[last])  # the second chunk of the last pair
         word_starts = Words(data, at).starts
         n_words = np.searchsorted(word_starts, ends[last]) - np.searchsorted(word_starts, starts[run])
         long = n_words >= min_words
@@ -111,7 +115,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """``docs`` with passages removed from ``text`` that a document with a smaller ``doc_id`` holds too.
 
     ``passages`` lists what was removed: start and end in characters of the old text, words, and the smallest id
-    among the documents that hold its first chunk.  ``doc_id`` must be an integer; rows with a null id count as last, and rows
+    among the documents that hold its first two chunks.  ``doc_id`` must be an integer; rows with a null id count as last, and rows
     of equal ids take nothing from each other.  Null texts stay null.  Repeats within one document stay.
     Columns named ``passages``, ``block`` or ``place`` are replaced or lost.
     """

@@ -19,7 +19,7 @@ from parcelframe.llm.packing import WordTokens, pack_pieces, tokenize_pieces
 from parcelframe.llm.pii import personal_data, sanitise_texts
 from parcelframe.llm.quality_outliers import apply_quality_rules
 from parcelframe.llm.severity import fit_severity, score_severity
-from parcelframe.llm.substring_dedup import drop_repeated_passages
+from parcelframe.llm.substring_dedup import chunks, drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines string, score string, spans string"
 SYLLABLES = {"en": "th er on an re he in ed nd ha".split(), "de": "ch ei un sch ge ver ung ß lich ü".split()}
@@ -157,6 +157,15 @@ def test_every_repeated_passage_of_fifty_words(spark):
     assert sorted(r["doc_id"] for r in found.select("doc_id").collect()) == list(range(400, 800))
 
 
+def test_chunks_held_by_different_documents_are_no_passage(spark):
+    text = sentence(random.Random(6), "en", 80)
+    starts, ends, _, _ = chunks(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    rows = [(i, text[a:b]) for i, (a, b) in enumerate(zip(starts, ends))] + [(1000, text), (1001, text)]
+    found = {r["doc_id"]: r["passages"] for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not found[1000]
+    assert [(p["start"], p["end"], p["first_doc_id"]) for p in found[1001]] == [(0, len(text), 1000)]
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
