@@ -1,10 +1,10 @@
 """Documents that hold benchmark passages, also with other numbers, names or units.
 
-Texts become templates: numbers, units after numbers and names within sentences are replaced by
-typed placeholders, and case and punctuation go.  Windows of template words are matched by hash:
-benchmark items give every window, documents every ``STRIDE``-th, so any common run of ``WINDOW`` +
-``STRIDE`` - 1 words is met.  A match counts if its slots are filled consistently: one benchmark value always stands
-for one value in the document.
+Texts become templates: numbers, units after numbers and capitalised words are replaced by typed placeholders, and case and
+punctuation go.  A second template keeps the names, in small letters, so copies in another case match too.  Windows of
+``WINDOW`` template words are matched by hash at every place.  Matches that lie at one distance between document and item form an
+alignment.  It counts if it covers ``MIN_WORDS`` words and its slots are filled consistently: one benchmark value
+always stands for one value in the document.
 
 All work is done by Spark SQL functions.
 """
@@ -15,70 +15,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.llm.blocks import stored_small_side
-from parcelframe.session import new_work_dir
 
-WINDOW, STRIDE = 8, 4
-MIN_WINDOWS = 3
-NUMBER, NAME, UNIT = "0", "1n", "2u"
+WINDOW, MIN_WORDS = 8, 11
+#: So many words that stand as in the benchmark are a leak whatever the values around them.
+VERBATIM_WORDS = 2 * WINDOW
+#: ``OPENER``: a capitalised word that may only start a sentence.
+NUMBER, NAME, UNIT, OPENER = "0", "1n", "2u", "3s"
 UNITS = (
     "percent|degrees|dollars|euros|pounds|cents|seconds|minutes|hours|days|weeks|months|years|"
     "mm|cm|m|km|inches|feet|yards|miles|mg|g|kg|grams|kilograms|tons|ml|l|litres|liters|gallons|mph|kmh|watts|volts"
 )
 
 
-def raw_words(text: Column) -> Column:
-    """The words of a text, in the same number and order as ``template_words``."""
-    return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
+def plain(text: Column) -> Column:
+    """A text in small letters without punctuation but that within numbers, a space between words."""
+    text = F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    return F.regexp_replace(text, r"(?<![0-9])[^\p{L}0-9 ]++|[^\p{L}0-9 ]++(?![0-9])", "")
 
 
-def template_words(text: Column) -> Column:
-    """The words of a text's template; digits stand for placeholders, as no other digit is left."""
+def template(text: Column, opener: str = NAME) -> Column:
+    """A text's template, with as many words as ``plain`` gives; placeholders start with a digit."""
     text = F.trim(F.regexp_replace(text, r"\s+", " "))
-    text = F.regexp_replace(text, r"(?<=[\p{L},;:] )\p{Lu}[\p{L}'’-]*+", NAME)
     text = F.regexp_replace(text, r"(?<![^ (])[+-]?[$€£]?[0-9][0-9.,:/]*+%?(?![\p{L}0-9])", NUMBER)
-    text = F.regexp_replace(text, rf"(?<=\b{NUMBER} )(?:{UNITS})\b", UNIT)
-    return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}0-9 ]++", "")), " ")
+    text = F.regexp_replace(text, rf"(?i)(?<=(?<![^ ]){NUMBER} )(?:{UNITS})\b", UNIT)
+    if opener != NAME:
+        text = F.regexp_replace(text, r"(?<=[\p{L},;:] )\p{Lu}[\p{L}'’-]*+", NAME)
+    text = F.regexp_replace(text, r"(?<![\p{L}0-9])\p{Lu}[\p{L}'’-]*+", opener)
+    return F.lower(F.regexp_replace(text, r"[^\p{L}0-9 ]++", ""))
 
 
-def windows(words: str, stride: int) -> Column:
-    """Place and hash of every ``stride``-th window of an array of words; none if there are fewer words than a window."""
-    return F.expr(
-        f"CASE WHEN size({words}) >= {WINDOW} THEN transform(sequence(0, size({words}) - {WINDOW}, {stride}), "
-        f"i -> struct(i AS place, xxhash64(slice({words}, i + 1, {WINDOW})) AS hash)) END"
-    )
+def windows(words: Column) -> Column:
+    """The run of ``WINDOW`` words at each place that starts one."""
+    return F.regexp_extract_all(words, F.lit(rf"(?<![^ ])(?=((?:[^ ]*+ ){{{WINDOW - 1}}}[^ ]*+))"), F.lit(1))
+
+
+def template_windows(texts: DataFrame, **more: Column) -> DataFrame:
+    """``place``, ``plain`` words and ``hash`` of the windows of each text, by either template; windows of placeholders only are matched by their plain words."""
+    arrays = {"plain": plain(F.col("text")), "folded": template(F.lower("text")), "named": template(F.col("text"))} | more
+    each = texts.select(*[c for c in texts.columns if c != "text"], *[windows(words).alias(name) for name, words in arrays.items()])
+    each = each.select(*[c for c in texts.columns if c != "text"], F.posexplode(F.arrays_zip(*arrays)).alias("place", "w"))
+
+    def key(name: str) -> Column:
+        return F.xxhash64(F.when(F.col(f"w.{name}").rlike(r"(?<![^ ])\p{L}"), F.col(f"w.{name}")).otherwise(F.col("w.plain")))
+
+    hashes = F.when(F.col("w.folded") == F.col("w.named"), F.array(key("folded"))).otherwise(F.array(key("folded"), key("named")))
+    return each.select(*[c for c in each.columns if c != "w"], "w.plain", *[f"w.{name}" for name in more], F.explode(hashes).alias("hash"))
 
 
 def template_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Equal template windows: ``doc_id``, its place ``at``, ``item_id``, ``item_words``, and the item's ``slots`` there (null if none)."""
+    """Equal template windows: ``doc_id``, ``item_id``, ``item_words``, the item's ``place``, its ``distance`` to that in the document, and the ``slots`` there."""
+    sized = items.select("item_id", "text", F.size(F.split(plain(F.col("text")), " ")).alias("item_words"))
+    of_items = template_windows(sized, kinds=template(F.col("text"), OPENER)).withColumnsRenamed({"place": "item place", "plain": "asked"})
     slots = F.expr(
-        f"filter(transform(sequence(0, {WINDOW} - 1), k -> struct(k AS step, words[w.place + k] AS kind, raw[w.place + k] AS asked)), s -> s.kind RLIKE '^[0-9]')"
-    )
-    of_items = (
-        items.select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))
-        .select("item_id", "words", "raw", F.explode(windows("words", 1)).alias("w"))
-        .select("item_id", F.size("words").alias("item_words"), F.col("w.hash").alias("hash"), slots.alias("slots"))
-        .withColumn("slots", F.when(F.size("slots") > 0, F.col("slots")))
+        "filter(transform(split(kinds, ' '), (kind, k) -> struct(`item place` + k AS word, kind, split(asked, ' ')[k] AS asked, split(plain, ' ')[k] AS given)), "
+        "s -> s.kind RLIKE '^[0-9]')"
     )
-    of_docs = (
-        docs.select("doc_id", template_words(F.col("text")).alias("words"))
-        .select("doc_id", F.explode(windows("words", STRIDE)).alias("w"))
-        .select("doc_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash"))
+    return template_windows(docs.select("doc_id", "text")).join(stored_small_side(of_items), "hash").select(
+        "doc_id", "item_id", "item_words", F.col("item place").alias("place"), (F.col("place") - F.col("item place")).alias("distance"), slots.alias("slots")
     )
-    return of_docs.join(stored_small_side(of_items), "hash").drop("hash")
 
 
-def slot_values(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each document and item with slots in common: whether one asked value always stands for one given value, and whether any differs."""
-    asked = matches.select("doc_id", "item_id", "at", F.explode("slots").alias("slot")).select(
-        F.col("doc_id").alias("slot doc_id"), "item_id", (F.col("at") + F.col("slot.step")).alias("word"), F.lower("slot.asked").alias("asked")
-    )
-    given = (
-        docs.select("doc_id", "text").join(stored_small_side(asked.distinct()), F.col("doc_id").eqNullSafe(F.col("slot doc_id")))
-        .select("doc_id", "item_id", "asked", F.lower(raw_words(F.col("text"))[F.col("word")]).alias("given")).distinct()
-    )
-    return given.groupBy(F.col("doc_id").alias("slot doc_id"), F.col("item_id").alias("slot item_id")).agg(
-        (F.count("*") == F.countDistinct("asked")).alias("consistent"), F.bool_or(F.col("asked") != F.col("given")).alias("differs")
-    )
+def words_covered(places: str) -> str:
+    return f"size(array_distinct(flatten(transform({places}, p -> sequence(p, p + {WINDOW - 1})))))"
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -86,17 +84,24 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are not looked at.
     Returns ``doc_id``, ``item_id``, ``n_windows`` (matching windows of the document) and ``reparameterised`` (whether a
-    slot has another value than in the benchmark).  ``MIN_WINDOWS`` windows must match, or as many as the
-    item's length allows.  Null texts and items shorter than a window match nothing.  Rows with equal ids count as one document.
+    slot has another value than in the benchmark).  ``MIN_WORDS`` words must match, or all of a shorter item, and at least half of
+    them with the same values.  Null texts and items shorter than a window match nothing.  Rows with equal ids count as one document.
     """
-    path = new_work_dir(docs.sparkSession, "template-matches")
-    template_matches(docs, benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()).write.parquet(path)
-    matches = docs.sparkSession.read.parquet(path)
-    least = F.greatest(F.lit(1), F.least(F.lit(MIN_WINDOWS), F.floor((F.col("item_words") - WINDOW + 1) / STRIDE)))
-    found = matches.groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows"), F.min(least).alias("least")).filter("n_windows >= least")
-    same = F.col("doc_id").eqNullSafe(F.col("slot doc_id")) & F.col("item_id").eqNullSafe(F.col("slot item_id"))
+    matches = template_matches(docs, benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct())
+    same = F.expr("forall(slots, s -> s.asked = s.given)")
+    aligned = matches.groupBy("doc_id", "item_id", "distance").agg(
+        F.max("item_words").alias("item_words"), F.collect_set("place").alias("places"),
+        F.collect_set(F.when(same, F.col("place"))).alias("same places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+    )
+    aligned = aligned.selectExpr(
+        "doc_id", "item_id", "item_words", "size(places) AS n_windows",
+        f"{words_covered('places')} AS covered", f"{words_covered('`same places`')} AS verbatim",
+        "size(array_distinct(transform(filter(slots, s -> s.asked <> s.given), s -> s.word))) AS changed",
+        f"array_distinct(transform(filter(slots, s -> s.kind <> '{OPENER}'), s -> struct(s.asked AS asked, s.given AS given))) AS filled",
+    )
+    consistent = F.expr("size(filled) = size(array_distinct(filled.asked))") & (F.col("changed") * 2 <= F.col("covered"))
+    enough = F.col("covered") >= F.least(F.lit(MIN_WORDS), F.col("item_words"))
     return (
-        found.join(slot_values(docs, matches.filter("slots IS NOT NULL")), same, "left")
-        .filter(F.coalesce("consistent", F.lit(True)))
-        .select("doc_id", "item_id", "n_windows", F.coalesce("differs", F.lit(False)).alias("reparameterised"))
+        aligned.filter((enough & consistent) | (F.col("verbatim") >= VERBATIM_WORDS))
+        .groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.bool_or(F.col("changed") > 0).alias("reparameterised"))
     )
