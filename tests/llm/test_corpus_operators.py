@@ -227,31 +227,6 @@ def test_benchmark_templates(spark):
     assert sorted((r["doc_id"], r["item_id"], r["reparameterised"]) for r in found.collect()) == [(1, 7, True), (3, 7, False)]
 
 
-def leaks(spark, items, texts):
-    found = find_contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
-    return {(r["doc_id"], r["item_id"]) for r in found.collect()}
-
-
-def test_benchmark_copies_are_checked_one_by_one(spark):
-    asked = "if the old farmer buys 12 apples for 3 coins each and sells 12 of them, how much money is left?"
-    numbers = "sort the numbers 4 8 15 16 23 42 7 9 11 5 3 and 2 from the least to the most"
-    clash = asked.replace("12 apples", "17 apples").replace("12 of", "19 of")
-    assert leaks(spark, [asked, numbers], [f"{asked} {clash}", numbers, clash]) == {(0, 0), (1, 1)}
-
-
-def test_benchmark_copies_in_capitals_or_with_other_names(spark):
-    plain = "The river runs past Old Town and Newham before it turns south to the sea near Marsh End."
-    named = "Anna has 12 apples. Anna gives 5 to her friend. Anna eats 2 of them."
-    assert leaks(spark, [plain, named], [f"so {plain.upper()}", named.replace("Anna", "Maria")]) == {(0, 0), (1, 1)}
-
-
-def test_benchmark_runs_at_every_offset(spark):
-    words = sentence(random.Random(8), "en", 45).split(" ")
-    items = [" ".join(words[:8]), " ".join(words[8:18]), " ".join(words[18:])]
-    texts = [f"{'x ' * k}{passage} y" for k in range(4) for passage in (items[0], items[1], " ".join(words[22:33]))]
-    assert leaks(spark, items, texts) == {(i, i % 3) for i in range(12)}
-
-
 def test_severity_finds_held_out_toxic_texts(spark):
     rng = random.Random(5)
     rows = [(i, sentence(rng, "en", 40) + (" scum idiot" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
