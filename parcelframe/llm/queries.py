@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.llm.decontamination import find_contaminated
+from parcelframe.llm.exact_dedup import ExactDeduplicator
 from parcelframe.llm.language_id import fit_languages, identify_languages
 from parcelframe.llm.line_dedup import drop_repeated_lines
 from parcelframe.llm.lm_scoring import score_texts
@@ -17,6 +18,7 @@ from parcelframe.llm.pii import KINDS, sanitise_texts
 from parcelframe.llm.quality_outliers import apply_quality_rules
 from parcelframe.llm.severity import fit_severity, score_severity
 from parcelframe.llm.substring_dedup import drop_repeated_passages
+from parcelframe.session import new_work_dir, table_path
 from parcelframe.sources.files import read_table
 
 
@@ -90,3 +92,10 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many documents it is similar to."""
     return join_similar(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of all equal ones; the documents are taken in as a stream of files."""
+    copies = ExactDeduplicator(spark, f"{table_path(folder, 'documents')}*", new_work_dir(spark, "exact-dedup"))
+    copies.add_arrived()
+    return copies.documents().select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
