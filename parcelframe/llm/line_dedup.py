@@ -4,8 +4,8 @@ The first filter holds the hashes of lines seen once, the second those seen a se
 whose hash is not in the second filter occurs once and never leaves its task.  Only suspected repeats
 are shuffled, by their text, to count their documents exactly and to choose the one that keeps them.
 
-The filters have a fixed size.  On a corpus with far more lines than bits, more single lines are
-shuffled in vain; the result stays the same.
+The filters grow with the number of lines up to a fixed size.  On a corpus with far more lines than bits, more
+single lines are shuffled in vain; the result stays the same.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelframe.llm.blocks import give_back_memory
 from parcelframe.llm.text_arrays import small_batches
 
-FILTER_BITS = 1 << 26
+BITS_PER_LINE = 16
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 28
 PROBES = 3
 SEGMENTS = 64
 MIN_CHARACTERS = 40
@@ -70,34 +72,58 @@ def seen_lines(batches: Iterator[pa.RecordBatch], bits: int, min_characters: int
         distinct, n = np.unique(hashes, return_counts=True)
         add(twice, distinct[(n > 1) | holds(once, distinct)])
         add(once, distinct)
-    rows = [(k, o.tobytes(), t.tobytes()) for k, (o, t) in enumerate(zip(np.split(once, SEGMENTS), np.split(twice, SEGMENTS))) if o.any()]
-    yield pa.RecordBatch.from_pylist([{"segment": k, "once": o, "twice": t} for k, o, t in rows], pa.schema([("segment", pa.int32()), ("once", pa.binary()), ("twice", pa.binary())]))
+    schema = pa.schema([("segment", pa.int32()), ("once", pa.binary()), ("twice", pa.binary())])
+    for k, (o, t) in enumerate(zip(np.split(once, SEGMENTS), np.split(twice, SEGMENTS))):
+        if o.any():
+            yield pa.RecordBatch.from_pylist([{"segment": k, "once": packed(o), "twice": packed(t)}], schema)
+    del once, twice
+    give_back_memory()
 
 
-def merged(segment: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def packed(bitmap: np.ndarray) -> bytes:
+    """One task sets few bits of a filter, so its segments are small when compressed."""
+    return pa.compress(bitmap, "zstd", asbytes=True)
+
+
+def merged(segment: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The twice-seen bits over all tasks: set in one task's second filter, or in the first filters of two tasks."""
     once: dict[int, np.ndarray] = {}
     twice: dict[int, np.ndarray] = {}
     for batch in segment:
-        for row in batch.to_pylist():
-            k, o, t = row["segment"], np.frombuffer(row["once"], np.uint8), np.frombuffer(row["twice"], np.uint8)
-            before = once.get(k, np.zeros_like(o))
-            twice[k] = twice.get(k, np.zeros_like(o)) | t | (before & o)
-            once[k] = before | o
-    yield pa.RecordBatch.from_pylist([{"segment": k, "twice": t.tobytes()} for k, t in twice.items()], pa.schema([("segment", pa.int32()), ("twice", pa.binary())]))
+        for k, *bitmaps in zip(*batch.columns):
+            k = k.as_py()
+            o, t = (np.frombuffer(pa.decompress(b.as_buffer(), size, "zstd"), np.uint8) for b in bitmaps)
+            if k not in once:
+                once[k], twice[k] = o.copy(), t.copy()
+                continue
+            twice[k] |= t
+            twice[k] |= once[k] & o
+            once[k] |= o
+    schema = pa.schema([("segment", pa.int32()), ("twice", pa.binary())])
+    for k in list(once):
+        del once[k]
+        yield pa.RecordBatch.from_pylist([{"segment": k, "twice": packed(twice.pop(k))}], schema)
+    give_back_memory()
 
 
 def repeated_line_filter(docs: DataFrame, bits: int, min_characters: int) -> np.ndarray:
     """The filter of lines seen at least twice: ``bits`` / 8 bytes, whatever the corpus holds."""
     parts = docs.select("text").mapInArrow(lambda batches: seen_lines(batches, bits, min_characters), "segment int, once binary, twice binary")
-    rows = parts.repartition("segment").mapInArrow(merged, "segment int, twice binary").collect()
-    twice = np.zeros((SEGMENTS, bits // 8 // SEGMENTS), np.uint8)
+    size = bits // 8 // SEGMENTS
+    rows = parts.repartition("segment").mapInArrow(lambda batches: merged(batches, size), "segment int, twice binary").collect()
+    twice = np.zeros((SEGMENTS, size), np.uint8)
     for row in rows:
-        twice[row["segment"]] = np.frombuffer(row["twice"], np.uint8)
+        twice[row["segment"]] = np.frombuffer(pa.decompress(row["twice"], size, "zstd"), np.uint8)
     return twice.ravel()
 
 
-def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS, filter_bits: int = FILTER_BITS) -> DataFrame:
+def filter_bits(docs: DataFrame) -> int:
+    """Bits for a filter over all lines: a power of two."""
+    lines = docs.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 0
+    return min(MOST_BITS, max(LEAST_BITS, 1 << int(lines * BITS_PER_LINE).bit_length()))
+
+
+def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, min_documents: int = MIN_DOCUMENTS, bits: int | None = None) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` documents share, except in one of them.
 
     Lines are compared stripped of white space and with A-Z lower-cased; those under
@@ -106,7 +132,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, m
     are added, replacing columns of these names.  A null text has one empty line and stays null.  Each
     row counts as a document; among rows of equal or null ids all those that tie for the largest keep the line.
     """
-    twice = docs.sparkSession.sparkContext.broadcast(repeated_line_filter(docs, filter_bits, min_characters))
+    twice = docs.sparkSession.sparkContext.broadcast(repeated_line_filter(docs, bits or filter_bits(docs), min_characters))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
