@@ -9,6 +9,7 @@ no table of all keys is ever held in one place.
 from __future__ import annotations
 
 import ctypes
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,17 @@ def give_back_memory() -> None:
         c_library.malloc_trim(0)
 
 
+def tidy(work: Callable) -> Callable:
+    """``work`` on an Arrow batch, after which its memory goes back to the system."""
+
+    def tidied(*columns: pa.Array) -> pa.Array:
+        out = work(*columns)
+        give_back_memory()
+        return out
+
+    return tidied
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """Bytes of all texts."""
     return docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

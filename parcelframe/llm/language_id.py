@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelframe.llm.blocks import give_back_memory, tidy
 from parcelframe.llm.text_arrays import KeyLookup, byte_contexts, counted, slices
 
 DEPTH = 4
@@ -103,6 +104,7 @@ def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for _, _, grams, _ in letter_contexts(texts):
                 keys, n = counted(grams)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+    give_back_memory()
 
 
 def fit_languages(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ContextTrees | None:
@@ -142,7 +144,7 @@ def identify_languages(docs: DataFrame, model: ContextTrees | None, text: str =
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        return shared.value.predict(texts)
+        return tidy(shared.value.predict)(texts)
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return docs.select(*kept, predict(F.col(text)).alias("found in text")).select(*kept, "found in text.*")

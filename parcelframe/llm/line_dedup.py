@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelframe.llm.blocks import give_back_memory
+from parcelframe.llm.blocks import give_back_memory, tidy
 from parcelframe.llm.text_arrays import small_batches
 
 BITS_PER_LINE = 16
@@ -143,6 +143,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, m
                 keys += own
             likely = pa.array(holds(twice.value, np.array([xxhash.xxh3_64_intdigest(k) for k in keys], np.uint64)))
             yield pa.RecordBatch.from_arrays([pa.array(ids, batch["doc_id"].type).filter(likely), pa.array(keys, pa.binary()).filter(likely)], ["doc_id", "line"])
+        give_back_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").mapInArrow(suspects, f"doc_id {id_type}, line binary")
@@ -154,7 +155,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS, m
 
     @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]))
     def without(texts: pa.Array, lost_lines: pa.Array) -> pa.Array:
-        return remaining_lines(texts, lost_lines, min_characters)
+        return tidy(remaining_lines)(texts, lost_lines, min_characters)
 
     others = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     joined = docs.select(*others).alias("d").join(lost.withColumnRenamed("doc_id", "losing doc_id"), F.col("doc_id").eqNullSafe(F.col("losing doc_id")), "left")

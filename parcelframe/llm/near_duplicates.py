@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelframe.llm.blocks import tidy
 from parcelframe.llm.text_arrays import FACTOR, Words, mix, slices, spread_values, windows
 from parcelframe.session import new_work_dir
 
@@ -176,7 +177,7 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     @F.arrow_udf("text_key long, bands array<long>")
     def sketched(texts: pa.Array) -> pa.Array:
-        return sketch(texts)
+        return tidy(sketch)(texts)
 
     path = new_work_dir(spark, "text-sketches")
     docs.select(*kept, F.monotonically_increasing_id().alias("row"), sketched("text").alias("sketch")).select(*kept, "row", "sketch.*").write.parquet(path)
@@ -198,7 +199,7 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     )
     work = placed.join(rows.select("row", "text"), "row").drop("row")
     path = new_work_dir(spark, "text-links")
-    work.groupBy("tile").applyInArrow(lambda tile: link_tile(tile, threshold), "text_key long, links long, root long").write.parquet(path)
+    work.groupBy("tile").applyInArrow(lambda tile: tidy(link_tile)(tile, threshold), "text_key long, links long, root long").write.parquet(path)
     found = spark.read.parquet(path)
 
     links = found.groupBy("text_key").agg(F.sum("links").alias("links"))
