@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,11 +22,21 @@ from parcelframe.sources.drop_lines import classify_lines, parsed_records, quara
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
+@contextmanager
+def use_rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, unless the session names another store than Spark's default."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
+    if current and not current.endswith("HDFSBackedStateStoreProvider"):
+        yield
+        return
+    spark.conf.set(key, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+        if current:
+            spark.conf.set(key, current)
 
 
 def arriving_files(spark: SparkSession, inbox: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -34,7 +47,7 @@ def arriving_files(spark: SparkSession, inbox: str, schema: T.StructType, files_
     return reader.parquet(inbox)
 
 
-def _run_to_end(writer) -> None:
+def run_to_end(writer) -> None:
     """Process everything available now, then stop (a restart resumes from the checkpoint)."""
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -68,7 +81,7 @@ def stream_refine_drops(spark: SparkSession, inbox: str, out_dir: str, files_per
         refined.write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/refined", batch_id))
         quarantined_lines(stored).write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/quarantine", batch_id))
 
-    _run_to_end(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"))
+    run_to_end(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint"))
     return refined_output(spark, out_dir)
 
 
@@ -87,7 +100,7 @@ def stream_current_records(spark: SparkSession, inbox: str, schema: T.StructType
     table = CurrentTable(spark, f"{out_dir}/current", schema)
     records = arriving_files(spark, inbox, schema, files_per_batch)
     writer = records.writeStream.foreachBatch(lambda batch, _: table.merge(batch)).option("checkpointLocation", f"{out_dir}/_checkpoint")
-    _run_to_end(writer)
+    run_to_end(writer)
     return table.rows()
 
 
@@ -101,7 +114,6 @@ def stream_quality_counts(
     count each time.  The running totals live in the streaming state; each
     micro-batch writes the days it changed, and the latest write per day wins.
     """
-    _use_rocksdb_state(spark)
     records = arriving_files(spark, inbox, schema, files_per_batch)
     known = code_lookup(neighborhoods).select("match_key")
     keyed = records.withColumn("__key", normalize_code(F.col("Neighborhood")))
@@ -117,7 +129,8 @@ def stream_quality_counts(
         batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(f"{out_dir}/counts", batch_id))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{out_dir}/_checkpoint")
-    _run_to_end(writer)
+    with use_rocksdb_state(spark):
+        run_to_end(writer)
     return quality_output(spark, out_dir)
 
 
@@ -139,5 +152,5 @@ def stream_price_requests(
     requests = arriving_files(spark, inbox, schema, files_per_batch)
     scored = price_requests(model, requests)
     writer = scored.writeStream.format("parquet").option("path", f"{out_dir}/scored").option("checkpointLocation", f"{out_dir}/_checkpoint")
-    _run_to_end(writer)
+    run_to_end(writer)
     return spark.read.parquet(f"{out_dir}/scored")
