@@ -168,7 +168,7 @@ def collect_grouped_moments(df: DataFrame, cols: list[str], group: str, wanted:
     df = df.filter(value.isin([v for v in wanted if v is not None]) | (value.isNull() & F.lit(None in wanted)))
     firsts = (
         df.groupBy(quoted(group))
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(quoted(c)).cast("double")).alias(_mean_name(i)) for i, c in enumerate(cols)])
+        .agg(F.count(F.lit(1)).alias("n"), *[_exact_mean(c).alias(_mean_name(i)) for i, c in enumerate(cols)])
         .collect()
     )
     p = len(cols)

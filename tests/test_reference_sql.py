@@ -3,6 +3,8 @@
 import pytest
 
 from parcelframe.plans import (
+    comparables,
+    comparables_sql,
     history,
     history_sql,
     neighborhoods,
@@ -56,6 +58,7 @@ CASES = [
     (price_model.training_frame, price_model_sql.MODEL_INPUT_SQL),
     (price_model.assemble_feature_vectors, price_model_sql.FEATURE_ARRAYS_SQL),
     (price_model.keyed_train_test_split, price_model_sql.KEYED_SPLIT_SQL),
+    (comparables.comparable_sales, comparables_sql.COMPARABLE_SALES_SQL),
 ]
 
 
