@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from parcelframe.operators.cleaning import refine_numeric_text
 from parcelframe.operators.cross_products import Terms, as_moments, cross_products, rounded_means
@@ -30,6 +30,8 @@ from parcelframe.streaming.jobs import arriving_files, run_to_end, use_rocksdb_s
 MODEL_NAME = "sale-price"
 VERSION = "recorded string, source_file string, numbers array<double>"
 CHANGE = "weight double, numbers array<double>"
+#: Sales are handed to Python in bundles; each still has a state entry of its own.
+BUNDLES = 512
 SUMS = "row int, column int, value double"
 
 
@@ -39,23 +41,30 @@ def newest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows.sort_values(["recorded", "source_file"], kind="stable").drop_duplicates(ID_COLUMN, keep="last")
 
 
-def replace_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one sale; yields what its arrival adds to the fit and takes out of it."""
-    before = state.getOption
-    best = before
-    for rows in batches:
-        for version in zip(rows["recorded"], rows["source_file"], rows["numbers"]):
-            if best is None or version[:2] > tuple(best[:2]):
-                best = version
-    if best is before:
-        return
-    numbers = None if best[2] is None else [float(x) for x in best[2]]
-    state.update((best[0], best[1], numbers))
-    changes = [(1.0, numbers)] if numbers is not None else []
-    if before is not None and before[2] is not None:
-        changes.append((-1.0, list(before[2])))
-    if changes:
-        yield pd.DataFrame(changes, columns=["weight", "numbers"])
+class CurrentVersions(StatefulProcessor):
+    """Keeps the newest version of each sale; gives what a batch adds to the fit and takes out of it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.versions = handle.getMapState("versions", f"{ID_COLUMN} bigint", VERSION)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            weights, numbers = [], []
+            newest = batch.sort_values(["recorded", "source_file"], kind="stable").drop_duplicates(ID_COLUMN, keep="last")
+            for sale, *version in zip(newest[ID_COLUMN], newest["recorded"], newest["source_file"], newest["numbers"]):
+                before = self.versions.getValue((sale,))
+                if before is not None and tuple(version[:2]) <= tuple(before[:2]):
+                    continue
+                after = None if version[2] is None else [float(x) for x in version[2]]
+                self.versions.updateValue((sale,), (*version[:2], after))
+                for weight, row in ((1.0, after), (-1.0, before[2] if before else None)):
+                    if row is not None:
+                        weights.append(weight)
+                        numbers.append(list(row))
+            yield pd.DataFrame({"weight": weights, "numbers": numbers})
+
+    def close(self) -> None:
+        pass
 
 
 class RunningFit:
@@ -116,7 +125,8 @@ def stream_train_model(spark: SparkSession, inbox: str, schema: T.StructType, ou
         F.when(complete, feature_array(columns)).alias("numbers"),
     )
     reduced = versions.mapInPandas(newest_of_each, versions.schema)
-    changes = reduced.groupBy(ID_COLUMN).applyInPandasWithState(replace_version, CHANGE, VERSION, "update", GroupStateTimeout.NoTimeout)
+    bundled = reduced.withColumn("bundle", F.pmod(F.xxhash64(ID_COLUMN), F.lit(BUNDLES)))
+    changes = bundled.groupBy("bundle").transformWithStateInPandas(CurrentVersions(), CHANGE, "Update", "None")
     fit = RunningFit(out_dir, features)
     with use_rocksdb_state(spark):
         run_to_end(changes.writeStream.outputMode("update").foreachBatch(fit.apply).option("checkpointLocation", f"{out_dir}/_checkpoint"))
