@@ -166,6 +166,23 @@ def _determinant(m: list[list[Column]]) -> Column:
 COLLINEAR_DETERMINANT = 1e-10
 
 
+def _explained_variance(cov: list[list[Column]]) -> Column:
+    """Label variance that the features explain, for a covariance matrix of (features..., label).
+
+    Features are taken out one after the other; one that the earlier ones already determine adds nothing.
+    """
+    variances, explained = [cov[i][i] for i in range(len(cov))], F.lit(0.0)
+    while len(cov) > 1:
+        own = F.when(cov[0][0] > F.lit(COLLINEAR_DETERMINANT) * variances[0], cov[0][0])
+        explained = explained + F.coalesce(F.try_divide(cov[0][-1] * cov[0][-1], own), F.lit(0.0))
+        cov = [
+            [cov[i][j] - F.coalesce(F.try_divide(cov[0][i] * cov[0][j], own), F.lit(0.0)) for j in range(1, len(cov))]
+            for i in range(1, len(cov))
+        ]
+        variances = variances[1:]
+    return explained
+
+
 def fit_by_group(df: DataFrame, group_cols: list[str], label: str, features: list[str], min_rows: int = 1) -> DataFrame:
     """One least-squares model per group, solved inside Spark expressions.
 
@@ -175,7 +192,7 @@ def fit_by_group(df: DataFrame, group_cols: list[str], label: str, features: lis
     Python code leaves the JVM.  Meant for a handful of features.  Returns the
     group columns, ``n_rows``, ``intercept``, ``coefficients`` (array in
     ``features`` order), in-sample ``r2`` and ``full_rank``; groups whose
-    features are collinear or constant get NULL parameters and r2.
+    features are collinear or constant get NULL parameters, as only their predictions and r2 are determined.
     """
     p = len(features)
     m = grouped_moments(df, features + [label], group_cols).filter(F.col("n") >= min_rows)
@@ -196,10 +213,9 @@ def fit_by_group(df: DataFrame, group_cols: list[str], label: str, features: lis
         positive = positive & (cov(i, i) > 0)
     full_rank = positive & (F.abs(_determinant(corr)) > F.lit(COLLINEAR_DETERMINANT))
     intercept = F.col(f"mean_{p}")
-    explained = F.lit(0.0)
     for k in range(p):
         intercept = intercept - betas[k] * F.col(f"mean_{k}")
-        explained = explained + betas[k] * cov(k, p)
+    explained = _explained_variance([[cov(i, j) for j in range(p + 1)] for i in range(p + 1)])
     var_y = cov(p, p)
     r2 = F.when(F.col("n") < 2, F.lit(None).cast("double")).when(var_y == 0, F.lit(1.0)).otherwise(F.try_divide(explained, var_y))
     return m.select(
@@ -207,6 +223,6 @@ def fit_by_group(df: DataFrame, group_cols: list[str], label: str, features: lis
         F.col("n").alias("n_rows"),
         F.when(full_rank, intercept).alias("intercept"),
         F.when(full_rank, F.array(*betas)).alias("coefficients"),
-        F.when(full_rank, r2).alias("r2"),
+        r2.alias("r2"),
         F.coalesce(full_rank, F.lit(False)).alias("full_rank"),
     )

@@ -62,3 +62,18 @@ SELECT strftime(recorded_at, '%Y-%m') AS record_month, count(*) AS n_records,
        count(*) FILTER (WHERE lag >= 180) AS n_late, max(lag)::INT AS max_lag_days
 FROM l GROUP BY 1
 """
+
+PUBLISHED_FIGURES_SQL = """
+WITH months AS (
+  SELECT strftime(m, '%Y-%m') AS published_month, m + INTERVAL 1 MONTH AS until
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(recorded_at)), max(recorded_at), INTERVAL 1 MONTH)) AS m FROM house_records)
+), known AS (
+  SELECT published_month, r.* FROM months JOIN house_records r ON r.recorded_at < until
+  QUALIFY row_number() OVER (PARTITION BY published_month, Id ORDER BY recorded_at DESC, source_file DESC) = 1
+), figures AS (
+  SELECT published_month, printf('%04d-%02d', YearSold, MonthSold) AS sale_month, count(*) AS n_sales, avg(SalePrice) AS avg_price
+  FROM known WHERE SalePrice IS NOT NULL AND YearSold IS NOT NULL AND MonthSold BETWEEN 1 AND 12 GROUP BY 1, 2
+)
+SELECT *, avg_price / nullif(first_value(avg_price) OVER (PARTITION BY sale_month ORDER BY published_month), 0) - 1 AS change_since_first
+FROM figures
+"""

@@ -66,14 +66,22 @@ WITH s AS (
             (u*(c*e - b*f) + v*(a*f - c*c) + w*(b*c - a*e)) / det AS b2,
             (u*(b*e - c*d) + v*(b*c - a*e) + w*(a*d - b*b)) / det AS b3
   FROM fit
+), first AS (SELECT *, CASE WHEN a > 0 THEN 1/a ELSE 0 END AS i1 FROM coef
+), second AS (
+  SELECT *, v - b*u*i1 AS v2, w - c*u*i1 AS w2, e - b*c*i1 AS e2, f - c*c*i1 AS f2,
+         CASE WHEN d - b*b*i1 > 1e-10*d THEN 1/(d - b*b*i1) ELSE 0 END AS i2
+  FROM first
+), explained AS (
+  SELECT *, u*u*i1 + v2*v2*i2 + CASE WHEN f2 - e2*e2*i2 > 1e-10*f THEN (w2 - e2*v2*i2)**2 / (f2 - e2*e2*i2) ELSE 0 END AS by_features
+  FROM second
 )
 SELECT g AS {out_name}, n AS n_rows,
        CASE WHEN full_rank THEN my - b1*m1 - b2*m2 - b3*m3 END AS intercept,
        CASE WHEN full_rank THEN b1 END AS coef_living_area,
        CASE WHEN full_rank THEN b2 END AS coef_quality,
        CASE WHEN full_rank THEN b3 END AS coef_lot_area,
-       CASE WHEN full_rank THEN CASE WHEN vy = 0 THEN 1.0 ELSE (b1*u + b2*v + b3*w) / vy END END AS r2
-FROM coef
+       CASE WHEN vy = 0 THEN 1.0 ELSE by_features / vy END AS r2
+FROM explained
 """
 
 

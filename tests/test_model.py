@@ -144,11 +144,15 @@ def test_random_split_share(spark, keyed):
 
 
 def test_grouped_fit_flags_collinear_groups(spark):
-    rows = [("a", float(i), float(2 * i), float(i % 3), float(3 * i + 1)) for i in range(12)]
+    rows = [("a", float(i), float(2 * i), float(i % 3), float(3 * i + i % 5)) for i in range(12)]
     rows += [("b", float(i), float(i * i % 7), float(i % 4), float(i + (i % 4) * 5)) for i in range(12)]
     df = spark.createDataFrame(rows, "g string, x1 double, x2 double, x3 double, y double")
     got = {r["g"]: r for r in fit_by_group(df, ["g"], "y", ["x1", "x2", "x3"], min_rows=10).collect()}
-    assert got["a"]["coefficients"] is None and got["a"]["r2"] is None
+    assert got["a"]["coefficients"] is None and got["a"]["intercept"] is None
+    pdf = df.filter("g = 'a'").toPandas()
+    beta = _lstsq(pdf[["x1", "x3"]].to_numpy(), pdf.y.to_numpy())
+    left = pdf.y - beta[0] - pdf[["x1", "x3"]].to_numpy() @ beta[1:]
+    assert got["a"]["r2"] == pytest.approx(1 - (left**2).sum() / ((pdf.y - pdf.y.mean()) ** 2).sum())
     pdf = df.filter("g = 'b'").toPandas()
     beta = _lstsq(pdf[["x1", "x2", "x3"]].to_numpy(), pdf.y.to_numpy())
     assert got["b"]["intercept"] == pytest.approx(beta[0]) and got["b"]["coefficients"] == pytest.approx(list(beta[1:]))

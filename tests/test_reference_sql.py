@@ -58,6 +58,7 @@ CASES = [
     (price_model.training_frame, price_model_sql.MODEL_INPUT_SQL),
     (price_model.assemble_feature_vectors, price_model_sql.FEATURE_ARRAYS_SQL),
     (price_model.keyed_train_test_split, price_model_sql.KEYED_SPLIT_SQL),
+    (history.sales_figures_as_published, history_sql.PUBLISHED_FIGURES_SQL),
     (comparables.comparable_sales, comparables_sql.COMPARABLE_SALES_SQL),
 ]
 
