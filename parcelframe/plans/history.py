@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelframe.operators.history import changed_columns, dedupe_rows, merge_counts, version_history
+from parcelframe.operators.history import changed_columns, dedupe_rows, version_history
 from parcelframe.plans.inputs import house_records
 from parcelframe.session import new_work_dir
 from parcelframe.sources.current_table import CurrentTable
@@ -43,8 +43,7 @@ def id_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
 def merge_counts_per_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the drops into a stored table keyed by Id; per drop file, rows inserted, updated, stale or repeated in file order."""
     records = house_records(spark, folder)
-    CurrentTable(spark, new_work_dir(spark, "current-sales"), records.schema).merge(records)
-    return merge_counts(records)
+    return CurrentTable(spark, new_work_dir(spark, "current-sales"), records.schema).merge_counted(records)
 
 
 def late_records_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from parcelframe.operators.history import current_versions, merge_outcomes, upsert_latest
+from parcelframe.operators.history import current_versions, merge_counts, merge_outcomes, upsert_latest
 from parcelframe.plans import records
 from parcelframe.plans.inputs import house_records, refined_records
 from parcelframe.session import new_work_dir
@@ -76,13 +76,26 @@ def test_current_table_merges_in_any_order_and_twice(spark):
     second = spark.createDataFrame([(1, 11, "b", 2), (2, 21, "b", 4), (3, 31, "b", 1), (4, None, "b", 1)], schema)
     expected = [(1, 11, "b", 2), (2, 20, "a", 5), (3, 31, "b", 1), (4, None, "b", 1)]
     for drops in ([first, second, second], [second, first, second]):
-        table = CurrentTable(spark, new_work_dir(spark, "current-test"), first.schema, n_buckets=3)
+        table = CurrentTable(spark, new_work_dir(spark, "current-test"), first.schema, compact_after=1)
         assert table.rows().count() == 0
         for drop in drops:
             table.merge(drop)
         assert _rows(table.rows()) == expected
 
 
+def test_a_small_merge_writes_its_own_rows_only(spark, odd_dir):
+    """Two halves of the drop files, merged one after the other: counts add up, and the second writes no row of the first."""
+    records = house_records(spark, odd_dir)
+    late = F.col("source_file") > sorted(r[0] for r in records.select("source_file").distinct().collect())[-2]
+    root = new_work_dir(spark, "current-test")
+    table = CurrentTable(spark, root, records.schema)
+    counts = table.merge_counted(records.filter(~late)).unionByName(table.merge_counted(records.filter(late)))
+    assert _rows(counts) == _rows(merge_counts(records))
+    written = sorted(spark.read.parquet(f"{root}/merges/{r['folder']}").count() for r in spark.read.parquet(f"{root}/log").collect())
+    assert written[0] == records.filter(late).select("Id").distinct().count() < written[1]
+    assert _rows(table.rows()) == _rows(current_versions(records))
+
+
 def test_partly_visible_log_loads_each_line_once(spark):
     header = ",".join(SALE_RECORD_COLUMNS)
     line = "7" + "," * (len(SALE_RECORD_COLUMNS) - 1)
