@@ -3,12 +3,12 @@
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  The corpus then tells which
 other terms disclose them: for a term t that stands in the same windows of words as an entity e,
 
-    disclosure = log(P(e | t) / P(e)) / -log P(e)
+    -log2 P(e | t)
 
-is the share of the entity's information that the term reveals, near 1 if the term never occurs without it.
-Every co-occurrence counts, as most entities stand in one text only; P(e | t) is smoothed by P(e), so a term seen once
-weighs less than one seen often.
-Terms over the upper threshold are removed, those over the lower one generalised to a placeholder.
+bits about the entity stay unknown to a reader who sees the term, 0 if the term never occurs without it.  Every co-occurrence
+counts, as most entities stand in one text only; a term seen once weighs less than one seen often.  The figure depends on
+where the term stands and on nothing else, so texts that hold neither the term nor the entity never change it.
+Terms that leave few bits are removed, those that leave some more are generalised to a placeholder.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,10 @@ LIKELY = "@|[0-9][ .-]?[0-9]|[+][0-9]"
 FILTER_BITS = 1 << 23
 #: A window is two neighbouring runs of so many words, so every word stands in two windows.
 HALF_WINDOW = 10
-#: The weight of P(e) in P(e | t), as a number of windows.
+#: Windows without the entity that every term is taken to have besides its own.
 PRIOR_WINDOWS = 1
-GENERALISED, REMOVED = 0.8, 0.95
+#: P(e | t) from which a term leaves at most 1.33 bits, and at most a third of a bit.
+GENERALISED, REMOVED = 0.4, 0.8
 
 Span = tuple[str, int, int]
 
@@ -76,14 +78,13 @@ def personal_data(text: str) -> list[Span]:
     return spans
 
 
-def windowed_terms(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Terms and in how many windows each stands, and the number of all windows; ``wanted``: a bit for each low part of the hashes that count."""
-    terms, counts, all_windows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+def windowed_terms(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and in how many windows each stands; ``wanted``: a bit for each low part of the hashes that count."""
+    terms, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for _, _, data, at in slices(pc.utf8_lower(column)):
         words = Words(np.frombuffer(data.tobytes().translate(LETTERS_ONLY), np.uint8), at)
         windows = np.maximum(1, -(-words.counts // HALF_WINDOW)) + 1
         half = np.repeat(np.cumsum(windows) - windows, words.counts) + (np.arange(len(words.starts)) - np.repeat(words.first[:-1], words.counts)) // HALF_WINDOW
-        all_windows += int(windows.sum())
         term = words.hashes()
         hit = wanted[term % np.uint64(FILTER_BITS)]
         half, term = half[hit], term[hit]
@@ -95,7 +96,7 @@ def windowed_terms(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np
         shares_next = np.append((term[1:] == term[:-1]) & (half[1:] == half[:-1] + 1), False)[: len(term)]
         terms.append(term)
         counts.append(2 - shares_next.astype(np.int64))
-    return *counted(np.concatenate(terms), np.concatenate(counts)), all_windows
+    return counted(np.concatenate(terms), np.concatenate(counts))
 
 
 def hashed(value: str) -> int:
@@ -103,7 +104,7 @@ def hashed(value: str) -> int:
 
 
 def entity_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text and entity in it: how many windows hold the entity (a row without a term), and how many each other term with it."""
+    """For each text and entity in it: how many of the windows that hold the entity hold each other term."""
     for batch in small_batches(batches):
         batch = batch.filter(pc.fill_null(pc.match_substring_regex(batch["text"], LIKELY), False))
         entities, terms, counts = [], [], []
@@ -115,10 +116,9 @@ def entity_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends = [m.start() for m in words], [m.end() for m in words]
             covered = [(bisect_right(ends, a), bisect_left(starts, b)) for _, a, b in spans]
             own = {word for first, end in covered for word in range(first, end)}
-            together: dict[tuple[str, int | None], set[int]] = defaultdict(set)
+            together: dict[tuple[str, int], set[int]] = defaultdict(set)
             for (_, a, b), (first, _) in zip(spans, covered):
                 half = max(0, min(first, len(words) - 1)) // HALF_WINDOW
-                together[text[a:b], None] |= {half, half + 1}
                 near = [word for word in range(max(0, half - 1) * HALF_WINDOW, min(len(words), (half + 2) * HALF_WINDOW)) if word not in own]
                 for word, term in zip(near, one_term_each([words[word][0] for word in near])):
                     there = word // HALF_WINDOW
@@ -146,28 +146,21 @@ def wanted_terms(bits: Broadcast) -> np.ndarray:
 
 
 def disclosing_terms(docs: DataFrame, generalised: float) -> DataFrame:
-    """``term`` and the highest ``disclosure`` of an entity by it, for terms at or over the threshold, over all windows of the corpus."""
+    """``term`` and ``disclosure``, the highest P(e | t) of an entity, for terms at or over the threshold, over all windows of the corpus."""
     path = new_work_dir(docs.sparkSession, "entity-terms")
     docs.select("text").mapInArrow(entity_terms, "entity long, term long, n long").groupBy("entity", "term").agg(F.sum("n").alias("together")).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    evidence = found.filter("term IS NOT NULL")
-    wanted = term_filter(evidence)
+    wanted = term_filter(found)
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = wanted_terms(wanted)
         for batch in batches:
-            terms, n, windows = windowed_terms(batch["text"], mask)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(terms.view(np.int64), 0)), pa.array(np.append(n, 0)), pa.array(np.append(np.zeros(len(n), np.int64), windows))], ["term", "n", "windows"])
-
-    counts = docs.select("text").mapInArrow(count_terms, "term long, n long, windows long").groupBy("term").agg(F.sum("n").alias("alone"), F.sum("windows").alias("all windows"))
-    path = new_work_dir(docs.sparkSession, "term-counts")
-    counts.write.parquet(path)
-    counts = docs.sparkSession.read.parquet(path)
-    all_windows = counts.agg(F.sum("all windows")).first()[0] or 1
-    entities = found.filter("term IS NULL").select("entity", (F.col("together") / all_windows).alias("p"))
-    given_term = (F.col("together") + PRIOR_WINDOWS * F.col("p")) / (F.col("alone") + PRIOR_WINDOWS)
-    disclosure = F.try_divide(F.log(given_term / F.col("p")), -F.log("p"))
-    scored = evidence.join(counts, "term").join(entities, "entity").select("term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= generalised)
+            terms, n = windowed_terms(batch["text"], mask)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+
+    counts = docs.select("text").mapInArrow(count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("alone"))
+    disclosure = F.col("together") / (F.col("alone") + PRIOR_WINDOWS)
+    scored = found.join(counts, "term").select("term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= generalised)
     return scored.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
@@ -204,15 +197,19 @@ def sanitised(texts: pa.Array, terms: pa.Array, removed: float) -> pa.Array:
         if disclosing:
             worst = {t["term"] % (1 << 64): t["disclosure"] for t in disclosing}
             taken = sorted((start, end) for _, start, end in spans)
+            begins, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
             words = list(WORD.finditer(text))
             for m, term in zip(words, one_term_each([m[0] for m in words])):
-                if term in worst and not any(a < m.end() and m.start() < b for a, b in taken):
+                before = bisect_left(begins, m.end())
+                if term in worst and not (before and reach[before - 1] > m.start()):
                     spans.append(("term", *m.span()))
                     replaced.append((*m.span(), "" if worst[term] >= removed else "[TERM]"))
-        end_before = len(text) if text else 0
-        for start, end, value in sorted(replaced, reverse=True):
-            text = text[:start] + value + text[min(end, end_before) :]
-            end_before = start
+        if replaced:
+            pieces, reached = [], 0
+            for start, end, value in sorted(replaced):
+                pieces += [text[reached:start], value]
+                reached = max(reached, end)
+            text = "".join([*pieces, text[reached:]])
         out.append(text)
         found.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

@@ -219,6 +219,22 @@ def test_terms_of_an_entity_seen_once(spark):
     assert found[2] is None and found[9] == rows[9][1]
 
 
+def test_unrelated_texts_change_no_disclosing_term(spark):
+    # Made-up texts: "common" stands beside the address once in four times; the rest is about something else.
+    rows = [(0, "zanzibar common mail me@x.example.org")] + [(i, "the common word") for i in range(1, 4)]
+    more = rows + [(i, f"filler number {i} of many") for i in range(10, 5000)]
+    small, large = ({r["doc_id"]: r["text"] for r in sanitise_texts(spark.createDataFrame(t, "doc_id long, text string")).collect()} for t in (rows, more))
+    assert {i: large[i] for i in small} == small
+    assert small[0].split()[1] == "common" and "zanzibar" not in small[0]
+
+
+def test_long_text_with_many_addresses(spark):
+    # Made-up addresses.
+    text = " ".join(f"word{i % 7} user{i}@mail.example.org" for i in range(40_000))
+    found = sanitise_texts(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert len([s for s in found["spans"] if s["kind"] == "email"]) == 40_000 and "@" not in found["text"]
+
+
 def test_benchmark_templates(spark):
     asked = "If Anna Smith buys 12 apples for 3 dollars each and sells 12 of them, how much money does she lose or win in 3 weeks?"
     given = asked.replace("Anna Smith", "Bob Jones").replace("12", "17").replace("dollars", "euros")
