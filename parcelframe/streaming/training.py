@@ -61,7 +61,7 @@ class CurrentVersions(StatefulProcessor):
                     if row is not None:
                         weights.append(weight)
                         numbers.append(list(row))
-            yield pd.DataFrame({"weight": weights, "numbers": numbers})
+            yield pd.DataFrame({"weight": pd.Series(weights, dtype=float), "numbers": pd.Series(numbers, dtype=object)})
 
     def close(self) -> None:
         pass
