@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from parcelframe.operators.correlation import pearson_from_parts
 from parcelframe.operators.history import current_versions
 from parcelframe.operators.lookup import code_lookup, match_codes
+from parcelframe.operators.moments import Moments, grouped_moments
+from parcelframe.operators.pooled_models import PooledFit
 from parcelframe.operators.regression import fit_by_group
 from parcelframe.plans.inputs import NEIGHBORHOODS, house_records
 from parcelframe.sources.files import read_table
@@ -122,6 +124,26 @@ def neighborhood_price_models(spark: SparkSession, folder: str) -> DataFrame:
     return _small_models(with_neighborhood(spark, folder, house_records(spark, folder)), "neighborhood", "neighborhood")
 
 
+def pooled_neighborhood_price_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The small price model of every listed neighbourhood, over current sales, drawn towards the others where it has few.
+
+    Sales of no listed neighbourhood form one more group, NULL.  A neighbourhood without sales gets the typical model, or NULLs if
+    there are no sales at all.
+    """
+    columns = [*SMALL_MODEL, "SalePrice"]
+    sales = current_versions(house_records(spark, folder), columns=[*columns, "Neighborhood"]).dropna(subset=columns)
+    by_group = grouped_moments(with_neighborhood(spark, folder, sales), columns, ["neighborhood"]).collect()
+    groups = {r["neighborhood"]: Moments.from_row(r, len(columns)) for r in by_group}
+    fit = PooledFit(list(groups.values())) if groups else None
+    models = dict(zip(groups, fit.coefficients)) if fit else {}
+    codes = [r[0] for r in neighborhoods(spark, folder).select("code").distinct().collect()]
+    rows = []
+    for code in [*codes, *[g for g in groups if g not in codes]]:
+        model = models.get(code, fit.typical if fit else [None] * (len(columns)))
+        rows.append((code, groups[code].n if code in groups else 0, *[None if b is None else float(b) for b in model]))
+    return spark.createDataFrame(rows, "neighborhood string, n_rows bigint, intercept double, coef_living_area double, coef_quality double, coef_lot_area double")
+
+
 def yearly_price_models(spark: SparkSession, folder: str) -> DataFrame:
     """A small price model (living area, quality, lot size) per sale year."""
     records = house_records(spark, folder).filter(F.col("YearSold").isNotNull())

@@ -32,7 +32,9 @@ from parcelframe.operators.profiling import (
 from parcelframe.plans.inputs import house_records, model_features, refined_records
 from parcelframe.schema import LABEL_COLUMN
 from parcelframe.session import new_work_dir
+from parcelframe.operators.cleaning import refine_records
 from parcelframe.sources.files import read_parquet, write_parquet
+from parcelframe.sources.profile_store import ProfileStore
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,3 +171,14 @@ def profile_refined_table(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = new_work_dir(spark, "profile")
     write_parquet(refined_records(spark, folder), f"{out_dir}/refined")
     return profile_table(read_parquet(spark, f"{out_dir}/refined"), LABEL_COLUMN, out_dir)
+
+
+def profile_arriving_files(spark: SparkSession, arrivals: list[DataFrame], root: str) -> DataFrame:
+    """Extend the profile stored under ``root`` by each arrival's new files, and show it month by month.
+
+    An arrival holds sale records of whole files.  Files that were summarised before are not taken in again.
+    """
+    store = ProfileStore(spark, root)
+    for records in arrivals:
+        store.add(refine_records(records))
+    return store.by_month()
