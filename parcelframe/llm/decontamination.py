@@ -1,10 +1,9 @@
 """Documents that hold benchmark passages, also with other numbers, names or units.
 
-Texts become templates: numbers, units after numbers and names within sentences are replaced by
-typed placeholders, and case and punctuation go.  Windows of template words are matched by hash:
-benchmark items give every window, documents every ``STRIDE``-th, so any common run of ``WINDOW`` +
-``STRIDE`` - 1 words is met.  A match counts if its slots are filled consistently: one benchmark value always stands
-for one value in the document.
+Texts become templates: numbers, units after numbers and capitalised words are replaced by typed placeholders, and case and punctuation
+go.  Windows of ``WINDOW`` words are matched by hash at every place, once as templates and once as they are, so that lists of
+numbers and copies in capitals match too.  Matches at one distance between document and item form an alignment.  It counts if it
+covers enough words and fills the slots consistently: one benchmark value always stands for one value in the document.
 
 All work is done by Spark SQL functions.
 """
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from parcelframe.llm.blocks import stored_small_side
 from parcelframe.session import new_work_dir
 
-WINDOW, STRIDE = 8, 4
-MIN_WINDOWS = 3
+WINDOW, MIN_WORDS = 8, 11
+#: So many words in windows that stand as in the benchmark are a leak whatever the values around them.
+VERBATIM_WORDS = 2 * WINDOW
 NUMBER, NAME, UNIT = "0", "1n", "2u"
 UNITS = (
     "percent|degrees|dollars|euros|pounds|cents|seconds|minutes|hours|days|weeks|months|years|"
@@ -26,77 +26,106 @@ UNITS = (
 )
 
 
-def raw_words(text: Column) -> Column:
-    """The words of a text, in the same number and order as ``template_words``."""
-    return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
+def spaced(text: Column) -> Column:
+    """A text with one space between words."""
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
+def plain_words(text: Column) -> Column:
+    """The words of a spaced text in small letters, without punctuation; one that has nothing else is empty."""
+    return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N} ]++", "")), " ")
 
 
 def template_words(text: Column) -> Column:
-    """The words of a text's template; digits stand for placeholders, as no other digit is left."""
-    text = F.trim(F.regexp_replace(text, r"\s+", " "))
-    text = F.regexp_replace(text, r"(?<=[\p{L},;:] )\p{Lu}[\p{L}'’-]*+", NAME)
+    """The words of a spaced text's template, as many as ``plain_words`` gives."""
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}'’-])\p{Lu}[\p{L}\p{M}'’-]*+", NAME)
     text = F.regexp_replace(text, r"(?<![^ (])[+-]?[$€£]?[0-9][0-9.,:/]*+%?(?![\p{L}0-9])", NUMBER)
-    text = F.regexp_replace(text, rf"(?<=\b{NUMBER} )(?:{UNITS})\b", UNIT)
-    return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}0-9 ]++", "")), " ")
+    text = F.regexp_replace(text, rf"(?<=(?<![^ (]){NUMBER} )(?:{UNITS})\b", UNIT)
+    return plain_words(text)
 
 
-def windows(words: str, stride: int) -> Column:
-    """Place and hash of every ``stride``-th window of an array of words; none if there are fewer words than a window."""
-    return F.expr(
-        f"CASE WHEN size({words}) >= {WINDOW} THEN transform(sequence(0, size({words}) - {WINDOW}, {stride}), "
-        f"i -> struct(i AS place, xxhash64(slice({words}, i + 1, {WINDOW})) AS hash)) END"
-    )
-
+def with_windows(texts: DataFrame) -> DataFrame:
+    """``texts`` with hashes of the windows at all places: ``plain`` for the words as they are, ``template`` for those of the template.
 
-def template_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Equal template windows: ``doc_id``, its place ``at``, ``item_id``, ``item_words``, and the item's ``slots`` there (null if none)."""
-    slots = F.expr(
-        f"filter(transform(sequence(0, {WINDOW} - 1), k -> struct(k AS step, words[w.place + k] AS kind, raw[w.place + k] AS asked)), s -> s.kind RLIKE '^[0-9]')"
-    )
-    of_items = (
-        items.select("item_id", template_words(F.col("text")).alias("words"), raw_words(F.col("text")).alias("raw"))
-        .select("item_id", "words", "raw", F.explode(windows("words", 1)).alias("w"))
-        .select("item_id", F.size("words").alias("item_words"), F.col("w.hash").alias("hash"), slots.alias("slots"))
-        .withColumn("slots", F.when(F.size("slots") > 0, F.col("slots")))
-    )
-    of_docs = (
-        docs.select("doc_id", template_words(F.col("text")).alias("words"))
-        .select("doc_id", F.explode(windows("words", STRIDE)).alias("w"))
-        .select("doc_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash"))
+    Word hashes are joined in pairs, pairs in fours and fours in eights, so a window costs three steps, whatever its length.
+    """
+    kinds = {"plain": plain_words, "template": template_words}
+    kept = [c for c in texts.columns if c != "text"]
+    texts = texts.withColumn("text", spaced(F.col("text")))
+    hashed = texts.select(*kept, *[F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias(kind) for kind, words in kinds.items()])
+    step = 1
+    while step < WINDOW:
+        hashed = hashed.select(*kept, *[
+            F.expr(f"zip_with({kind}, slice({kind}, {step + 1}, size({kind})), (a, b) -> xxhash64(a, b, '{kind}'))").alias(kind) for kind in kinds
+        ])
+        step *= 2
+    return hashed.select(*kept, *[F.slice(kind, 1, F.greatest(F.size(kind) - (WINDOW - 1), F.lit(0))).alias(kind) for kind in kinds])
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """Words of each item (``asked``), and what each stands for: a placeholder, an empty text for other words and those that start a sentence."""
+    text = spaced(F.col("text"))
+    split = items.select("item", "item_id", plain_words(text).alias("asked"), template_words(text).alias("kinds"), F.split(text, " ").alias("raw"))
+    slot = f"kind RLIKE '^[0-9]' AND NOT (kind = '{NAME}' AND (i = 0 OR raw[greatest(i - 1, 0)] RLIKE '[.!?:][^\\\\p{{L}}]*$'))"
+    return split.select("item", "item_id", "asked", F.expr(f"transform(kinds, (kind, i) -> CASE WHEN {slot} THEN kind ELSE '' END)").alias("slots"), "kinds")
+
+
+def alignments(docs: DataFrame, items: DataFrame, words: DataFrame) -> DataFrame:
+    """Documents and items with equal windows at one ``distance``: the item's ``places`` of all and of ``verbatim`` ones.
+
+    Templates with less than half of their words left are matched as they are only: there, too much would look alike.
+    """
+    telling = f"size(filter(slice(kinds, place + 1, {WINDOW}), k -> NOT k RLIKE '^[0-9]')) BETWEEN {WINDOW // 2} AND {WINDOW - 1}"
+    windows = with_windows(items.select("item", "text")).join(words, "item")
+    of_items = [
+        windows.select("item", F.size("asked").alias("item_words"), "kinds", F.posexplode(kind).alias("place", "hash"), F.lit(kind == "plain").alias("same"))
+        for kind in ("plain", "template")
+    ]
+    sides = of_items[0].union(of_items[1].filter(telling)).drop("kinds")
+    of_docs = with_windows(docs.select("doc_id", "text")).select("doc_id", F.posexplode(F.concat("plain", "template")).alias("at", "hash"), F.size("plain").alias("n"))
+    found = of_docs.join(stored_small_side(sides), "hash").withColumn("distance", F.col("at") % F.col("n") - F.col("place"))
+    return (
+        found.groupBy("doc_id", "item", "distance")
+        .agg(F.max("item_words").alias("item_words"), F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("same"), F.col("place"))).alias("verbatim"))
+        .select("doc_id", "item", "distance", "item_words", F.size("places").alias("n_windows"), covered("places").alias("places"), F.size(covered("verbatim")).alias("verbatim"))
+        .filter(F.size("places") >= F.least(F.lit(MIN_WORDS), F.col("item_words")))
+        .drop("item_words")
     )
-    return of_docs.join(stored_small_side(of_items), "hash").drop("hash")
 
 
-def slot_values(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """For each document and item with slots in common: whether one asked value always stands for one given value, and whether any differs."""
-    asked = matches.select("doc_id", "item_id", "at", F.explode("slots").alias("slot")).select(
-        F.col("doc_id").alias("slot doc_id"), "item_id", (F.col("at") + F.col("slot.step")).alias("word"), F.lower("slot.asked").alias("asked")
-    )
-    given = (
-        docs.select("doc_id", "text").join(stored_small_side(asked.distinct()), F.col("doc_id").eqNullSafe(F.col("slot doc_id")))
-        .select("doc_id", "item_id", "asked", F.lower(raw_words(F.col("text"))[F.col("word")]).alias("given")).distinct()
-    )
-    return given.groupBy(F.col("doc_id").alias("slot doc_id"), F.col("item_id").alias("slot item_id")).agg(
-        (F.count("*") == F.countDistinct("asked")).alias("consistent"), F.bool_or(F.col("asked") != F.col("given")).alias("differs")
-    )
+def covered(places: str) -> Column:
+    """Places of all words in the windows that start at ``places``."""
+    return F.expr(f"array_sort(array_distinct(flatten(transform({places}, p -> sequence(p, p + {WINDOW - 1})))))")
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each document and benchmark item whose passage it holds.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are not looked at.
-    Returns ``doc_id``, ``item_id``, ``n_windows`` (matching windows of the document) and ``reparameterised`` (whether a
-    slot has another value than in the benchmark).  ``MIN_WINDOWS`` windows must match, or as many as the
-    item's length allows.  Null texts and items shorter than a window match nothing.  Rows with equal ids count as one document.
+    Returns ``doc_id``, ``item_id``, ``n_windows`` (matching windows) and ``reparameterised`` (whether every copy has other values than the
+    benchmark).  A copy has ``MIN_WORDS`` words in matching windows, or all of a shorter item; at least half of them are the
+    benchmark's, and slots are filled consistently unless ``VERBATIM_WORDS`` stand as they are.  Null texts and items shorter than a window
+    match nothing.  Rows with equal ids count as one document.
     """
-    path = new_work_dir(docs.sparkSession, "template-matches")
-    template_matches(docs, benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct()).write.parquet(path)
-    matches = docs.sparkSession.read.parquet(path)
-    least = F.greatest(F.lit(1), F.least(F.lit(MIN_WINDOWS), F.floor((F.col("item_words") - WINDOW + 1) / STRIDE)))
-    found = matches.groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("n_windows"), F.min(least).alias("least")).filter("n_windows >= least")
-    same = F.col("doc_id").eqNullSafe(F.col("slot doc_id")) & F.col("item_id").eqNullSafe(F.col("slot item_id"))
+    spark = docs.sparkSession
+    items = benchmark.select("item_id", "text").filter("text IS NOT NULL").distinct().withColumn("item", F.xxhash64("item_id", "text"))
+    words = stored_small_side(item_words(items))
+    path = new_work_dir(spark, "alignments")
+    alignments(docs, items, words).write.parquet(path)
+    aligned = spark.read.parquet(path).groupBy(F.col("doc_id").alias("aligned doc_id")).agg(F.collect_list(F.struct("item", "distance", "n_windows", "places", "verbatim")).alias("found"))
+    texts = docs.select("doc_id", "text").join(aligned, F.col("doc_id").eqNullSafe(F.col("aligned doc_id"))).select("doc_id", "found", plain_words(spaced(F.col("text"))).alias("words"))
+    # The words are split once per document: a second mention keeps them from being worked out again for each alignment.
+    given = texts.filter(F.size("words") >= WINDOW).select("doc_id", F.explode(F.expr("transform(found, f -> struct(f AS copy, transform(f.places, p -> get(words, p + f.distance)) AS given))")).alias("f"))
+    pairs = given.select("doc_id", "f.copy.*", "f.given").join(words, "item").select(
+        "doc_id", "item_id", "n_windows", "verbatim",
+        F.expr("transform(places, (p, i) -> struct(slots[p] AS slot, asked[p] AS asked, given[i] AS given))").alias("pairs"),
+    )
+    judged = pairs.select(
+        "doc_id", "item_id", "n_windows", "verbatim", F.size("pairs").alias("n"), F.expr("size(filter(pairs, w -> w.asked <=> w.given))").alias("equal"),
+        F.expr("array_distinct(transform(filter(pairs, w -> w.slot <> ''), w -> struct(w.asked, w.given)))").alias("filled"),
+    )
+    consistent = F.expr("size(filled) = size(array_distinct(filled.asked)) AND 2 * equal >= n")
     return (
-        found.join(slot_values(docs, matches.filter("slots IS NOT NULL")), same, "left")
-        .filter(F.coalesce("consistent", F.lit(True)))
-        .select("doc_id", "item_id", "n_windows", F.coalesce("differs", F.lit(False)).alias("reparameterised"))
+        judged.filter(consistent | (F.col("verbatim") >= VERBATIM_WORDS))
+        .groupBy("doc_id", "item_id").agg(F.sum("n_windows").alias("n_windows"), F.min(F.col("equal") < F.col("n")).alias("reparameterised"))
     )
