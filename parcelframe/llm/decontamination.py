@@ -21,27 +21,28 @@ WINDOW, MIN_WORDS = 8, 11
 VERBATIM_WORDS = 2 * WINDOW
 NUMBER, NAME, UNIT = "0", "1n", "2u"
 UNITS = (
-    "percent|degrees|dollars|euros|pounds|cents|seconds|minutes|hours|days|weeks|months|years|"
-    "mm|cm|m|km|inches|feet|yards|miles|mg|g|kg|grams|kilograms|tons|ml|l|litres|liters|gallons|mph|kmh|watts|volts"
-)
+    "percent degrees dollars euros pounds cents seconds minutes hours days weeks months years "
+    "mm cm m km inches feet yards miles mg g kg grams kilograms tons ml l litres liters gallons mph kmh watts volts"
+).split()
+#: What lies between words: anything but letters, digits and the marks within numbers.
+BETWEEN_WORDS = r"(?:[^\p{L}\p{M}\p{N}.,:/]++|[.,:/](?![0-9]))++"
 
 
-def spaced(text: Column) -> Column:
-    """A text with one space between words."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+def words_of(text: Column) -> Column:
+    """The words and numbers of a text."""
+    return F.array_remove(F.split(text, BETWEEN_WORDS), "")
 
 
-def plain_words(text: Column) -> Column:
-    """The words of a spaced text in small letters, without punctuation; one that has nothing else is empty."""
-    return F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N} ]++", "")), " ")
+def is_number(word: str) -> str:
+    """Whether a word starts with a digit or a mark before one; these characters follow each other from comma to colon."""
+    return f"({word} >= ',' AND {word} < ';')"
 
 
-def template_words(text: Column) -> Column:
-    """The words of a spaced text's template, as many as ``plain_words`` gives."""
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}'’-])\p{Lu}[\p{L}\p{M}'’-]*+", NAME)
-    text = F.regexp_replace(text, r"(?<![^ (])[+-]?[$€£]?[0-9][0-9.,:/]*+%?(?![\p{L}0-9])", NUMBER)
-    text = F.regexp_replace(text, rf"(?<=(?<![^ (]){NUMBER} )(?:{UNITS})\b", UNIT)
-    return plain_words(text)
+#: What the ``i``-th word ``w`` of ``words`` is in a template.
+TEMPLATE_WORD = (
+    f"CASE WHEN {is_number('w')} THEN '{NUMBER}' WHEN substr(w, 1, 1) <> lower(substr(w, 1, 1)) THEN '{NAME}' "
+    f"WHEN w IN ({', '.join(map(repr, UNITS))}) AND {is_number('get(words, i - 1)')} THEN '{UNIT}' ELSE w END"
+)
 
 
 def with_windows(texts: DataFrame) -> DataFrame:
@@ -49,25 +50,28 @@ def with_windows(texts: DataFrame) -> DataFrame:
 
     Word hashes are joined in pairs, pairs in fours and fours in eights, so a window costs three steps, whatever its length.
     """
-    kinds = {"plain": plain_words, "template": template_words}
     kept = [c for c in texts.columns if c != "text"]
-    texts = texts.withColumn("text", spaced(F.col("text")))
-    hashed = texts.select(*kept, *[F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias(kind) for kind, words in kinds.items()])
+    hashes = {"plain": "transform(words, w -> xxhash64(lower(w)))", "template": f"transform(words, (w, i) -> xxhash64({TEMPLATE_WORD}))"}
+    hashed = texts.select(*kept, words_of(F.col("text")).alias("words")).select(*kept, *[F.expr(h).alias(kind) for kind, h in hashes.items()])
     step = 1
     while step < WINDOW:
         hashed = hashed.select(*kept, *[
-            F.expr(f"zip_with({kind}, slice({kind}, {step + 1}, size({kind})), (a, b) -> xxhash64(a, b, '{kind}'))").alias(kind) for kind in kinds
+            F.expr(f"zip_with({kind}, slice({kind}, {step + 1}, size({kind})), (a, b) -> xxhash64(a, b, '{kind}'))").alias(kind) for kind in hashes
         ])
         step *= 2
-    return hashed.select(*kept, *[F.slice(kind, 1, F.greatest(F.size(kind) - (WINDOW - 1), F.lit(0))).alias(kind) for kind in kinds])
+    return hashed.select(*kept, *[F.slice(kind, 1, F.greatest(F.size(kind) - (WINDOW - 1), F.lit(0))).alias(kind) for kind in hashes])
 
 
 def item_words(items: DataFrame) -> DataFrame:
-    """Words of each item (``asked``), and what each stands for: a placeholder, an empty text for other words and those that start a sentence."""
-    text = spaced(F.col("text"))
-    split = items.select("item", "item_id", plain_words(text).alias("asked"), template_words(text).alias("kinds"), F.split(text, " ").alias("raw"))
-    slot = f"kind RLIKE '^[0-9]' AND NOT (kind = '{NAME}' AND (i = 0 OR raw[greatest(i - 1, 0)] RLIKE '[.!?:][^\\\\p{{L}}]*$'))"
-    return split.select("item", "item_id", "asked", F.expr(f"transform(kinds, (kind, i) -> CASE WHEN {slot} THEN kind ELSE '' END)").alias("slots"), "kinds")
+    """Each item's words in small letters (``asked``), its template (``kinds``), and the placeholders whose values must be consistent (``slots``).
+
+    A capitalised word that only ever starts a sentence may be any word, so its value is free.
+    """
+    names = F.regexp_extract_all("text", F.lit(r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}\p{M}]*+"), F.lit(0))
+    split = items.select("item", "item_id", words_of(F.col("text")).alias("words"), names.alias("names"))
+    split = split.select("item", "item_id", "words", "names", F.expr(f"transform(words, (w, i) -> {TEMPLATE_WORD})").alias("kinds"))
+    slots = f"transform(kinds, (k, i) -> CASE WHEN k = '{NAME}' AND NOT array_contains(names, words[i]) OR NOT k RLIKE '^[0-9]' THEN '' ELSE k END)"
+    return split.select("item", "item_id", F.transform("words", F.lower).alias("asked"), "kinds", F.expr(slots).alias("slots"))
 
 
 def alignments(docs: DataFrame, items: DataFrame, words: DataFrame) -> DataFrame:
@@ -113,9 +117,10 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "alignments")
     alignments(docs, items, words).write.parquet(path)
     aligned = spark.read.parquet(path).groupBy(F.col("doc_id").alias("aligned doc_id")).agg(F.collect_list(F.struct("item", "distance", "n_windows", "places", "verbatim")).alias("found"))
-    texts = docs.select("doc_id", "text").join(aligned, F.col("doc_id").eqNullSafe(F.col("aligned doc_id"))).select("doc_id", "found", plain_words(spaced(F.col("text"))).alias("words"))
-    # The words are split once per document: a second mention keeps them from being worked out again for each alignment.
-    given = texts.filter(F.size("words") >= WINDOW).select("doc_id", F.explode(F.expr("transform(found, f -> struct(f AS copy, transform(f.places, p -> get(words, p + f.distance)) AS given))")).alias("f"))
+    texts = docs.select("doc_id", "text").join(aligned, F.col("doc_id").eqNullSafe(F.col("aligned doc_id"))).select("doc_id", "found", words_of(F.col("text")).alias("words"))
+    # Two mentions of the words keep them from being split again for each copy.
+    copied = "transform(f.places, p -> lower(get(words, least(p + f.distance, size(words)))))"
+    given = texts.select("doc_id", F.explode(F.expr(f"transform(found, f -> struct(f AS copy, {copied} AS given))")).alias("f"))
     pairs = given.select("doc_id", "f.copy.*", "f.given").join(words, "item").select(
         "doc_id", "item_id", "n_windows", "verbatim",
         F.expr("transform(places, (p, i) -> struct(slots[p] AS slot, asked[p] AS asked, given[i] AS given))").alias("pairs"),
