@@ -1,70 +1,61 @@
 """A price model that follows the stream of sale records, corrections included.
 
-The stream's state holds the current version of each sale, by Id.  When a newer version arrives, the state
-gives back the one that it replaces, so a micro-batch yields rows to add to the fit and rows to take out of it.  Their
-cross products update the running sums of the fit: no batch reads earlier records again.
+Each micro-batch stores the versions by which it made sales newer, beside those that they replace.  So a micro-batch yields
+rows to add to the fit and rows to take out of it.  Their cross products update the running sums of the fit; of earlier
+records, only the versions of sales that come again are looked up, by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from parcelframe.operators.cleaning import refine_numeric_text
 from parcelframe.operators.cross_products import Terms, as_moments, cross_products, rounded_means
-from parcelframe.operators.features import feature_array
+from parcelframe.operators.history import current_versions
 from parcelframe.operators.moments import valid_number
 from parcelframe.operators.regression import LinearModel, model_from_moments
 from parcelframe.plans.inputs import model_features
 from parcelframe.schema import ID_COLUMN, LABEL_COLUMN
 from parcelframe.sources.files import read_written
 from parcelframe.sources.model_store import ModelStore
-from parcelframe.streaming.jobs import arriving_files, run_to_end, use_rocksdb_state
+from parcelframe.streaming.jobs import arriving_files, run_to_end
 
 MODEL_NAME = "sale-price"
-VERSION = "recorded string, source_file string, numbers array<double>"
-CHANGE = "weight double, numbers array<double>"
-#: Sales are handed to Python in bundles; each still has a state entry of its own.
-BUNDLES = 512
+VERSION_ORDER = ("recorded", "source_file")
 SUMS = "row int, column int, value double"
 
 
-def newest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The newest version of each sale in every batch of rows, so that much corrected sales stay small."""
-    for rows in batches:
-        yield rows.sort_values(["recorded", "source_file"], kind="stable").drop_duplicates(ID_COLUMN, keep="last")
-
-
-class CurrentVersions(StatefulProcessor):
-    """Keeps the newest version of each sale; gives what a batch adds to the fit and takes out of it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.versions = handle.getMapState("versions", f"{ID_COLUMN} bigint", VERSION)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        for batch in rows:
-            weights, numbers = [], []
-            newest = batch.sort_values(["recorded", "source_file"], kind="stable").drop_duplicates(ID_COLUMN, keep="last")
-            for sale, *version in zip(newest[ID_COLUMN], newest["recorded"], newest["source_file"], newest["numbers"]):
-                before = self.versions.getValue((sale,))
-                if before is not None and tuple(version[:2]) <= tuple(before[:2]):
-                    continue
-                after = None if version[2] is None else [float(x) for x in version[2]]
-                self.versions.updateValue((sale,), (*version[:2], after))
-                for weight, row in ((1.0, after), (-1.0, before[2] if before else None)):
-                    if row is not None:
-                        weights.append(weight)
-                        numbers.append(list(row))
-            yield pd.DataFrame({"weight": pd.Series(weights, dtype=float), "numbers": pd.Series(numbers, dtype=object)})
-
-    def close(self) -> None:
-        pass
+class NewestVersions:
+    """The newest version of each sale seen so far, stored under ``root`` by the micro-batch that brought it."""
+
+    def __init__(self, root: str, schema: T.StructType):
+        self.root, self.schema = root.rstrip("/"), schema
+
+    def apply(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """Store what is newer than all earlier batches knew; returns (weight, numbers) to add to a fit, 1, or take out, -1.
+
+        Doing so twice gives the same.
+        """
+        spark = arrived.sparkSession
+        stored = T.StructType([*self.schema.fields, T.StructField("replaced", self.schema["numbers"].dataType), T.StructField("batch", T.LongType())])
+        newest = current_versions(arrived, ID_COLUMN, VERSION_ORDER)
+        earlier = read_written(spark, self.root, stored).filter(F.col("batch") < batch)
+        if not earlier.isEmpty():
+            known = earlier.select(ID_COLUMN, F.struct(*VERSION_ORDER, "numbers").alias("known"))
+            again = newest.select(ID_COLUMN).join(known, ID_COLUMN).groupBy(ID_COLUMN).agg(F.max("known").alias("known"))
+            is_newer = F.struct(*VERSION_ORDER) > F.struct(*[F.col(f"known.{c}") for c in VERSION_ORDER])
+            newest = newest.join(again, ID_COLUMN, "left").filter(F.col("known").isNull() | is_newer)
+            newest = newest.withColumn("replaced", F.col("known.numbers")).drop("known")
+        else:
+            newest = newest.withColumn("replaced", F.lit(None).cast(self.schema["numbers"].dataType))
+        path = f"{self.root}/batch={batch}"
+        newest.write.mode("overwrite").parquet(path)
+        changed = spark.read.schema(T.StructType(stored.fields[:-1])).parquet(path)
+        added, removed = (changed.select(F.lit(w).alias("weight"), F.col(c).alias("numbers")) for w, c in ((1.0, "numbers"), (-1.0, "replaced")))
+        return added.unionByName(removed).filter("numbers IS NOT NULL")
 
 
 class RunningFit:
@@ -89,13 +80,10 @@ class RunningFit:
         """Add one micro-batch's changes and store the model; doing so twice gives the same."""
         spark = changes.sparkSession
         columns = [*self.features, LABEL_COLUMN]
-        changes = changes.select("weight", *[F.col("numbers")[k].alias(c) for k, c in enumerate(columns)]).persist()
-        try:
-            before = self._sums(spark, batch)
-            centre = before[1] if before else rounded_means(changes, columns)
-            sums = cross_products(changes, Terms(columns, centre), F.col("weight"))
-        finally:
-            changes.unpersist()
+        changes = changes.select("weight", "numbers.*")
+        before = self._sums(spark, batch)
+        centre = before[1] if before else rounded_means(changes, columns)
+        sums = cross_products(changes, Terms(columns, centre), F.col("weight"))
         if before:
             sums = sums + before[0]
         cells = [(i, j, float(v)) for (i, j), v in np.ndenumerate(np.vstack([sums, [0.0, *centre]]))]
@@ -122,13 +110,13 @@ def stream_train_model(spark: SparkSession, inbox: str, schema: T.StructType, ou
         # As text, times of recording compare in time order.
         ID_COLUMN,
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in (("recorded_at", "recorded"), ("source_file", "source_file"))],
-        F.when(complete, feature_array(columns)).alias("numbers"),
+        F.when(complete, F.struct(*[F.col(c).cast("double").alias(c) for c in columns])).alias("numbers"),
     )
-    reduced = versions.mapInPandas(newest_of_each, versions.schema)
-    bundled = reduced.withColumn("bundle", F.pmod(F.xxhash64(ID_COLUMN), F.lit(BUNDLES)))
-    changes = bundled.groupBy("bundle").transformWithStateInPandas(CurrentVersions(), CHANGE, "Update", "None")
-    fit = RunningFit(out_dir, features)
-    with use_rocksdb_state(spark):
-        run_to_end(changes.writeStream.outputMode("update").foreachBatch(fit.apply).option("checkpointLocation", f"{out_dir}/_checkpoint"))
+    newest, fit = NewestVersions(f"{out_dir}/versions", versions.schema), RunningFit(out_dir, features)
+
+    def follow(batch: DataFrame, number: int) -> None:
+        fit.apply(newest.apply(batch, number), number)
+
+    run_to_end(versions.writeStream.foreachBatch(follow).option("checkpointLocation", f"{out_dir}/_checkpoint"))
     models = ModelStore(spark, f"{out_dir}/models")
     return models.load(MODEL_NAME) if models.versions() else None

@@ -20,7 +20,7 @@ from parcelframe.plans.price_model import model_rows
 from parcelframe.schema import LABEL_COLUMN
 from parcelframe.sources.model_store import ModelStore
 from parcelframe.sources.releases import Releases
-from parcelframe.streaming.training import stream_train_model
+from parcelframe.streaming.training import NewestVersions, stream_train_model
 
 
 def test_versions_of_a_model(spark, tmp_path):
@@ -92,3 +92,20 @@ def test_streamed_model_equals_a_fit_on_current_sales(spark, odd_dir, tmp_path):
         assert (model.features, model.n_rows) == (expected.features, expected.n_rows)
         assert np.array([model.intercept, *model.coefficients]) == pytest.approx(np.array([expected.intercept, *expected.coefficients]), rel=1e-6)
     assert stream_train_model(spark, inbox, records.schema, out) == model
+
+
+def test_a_repeated_batch_changes_the_fit_once(spark, tmp_path):
+    """Each batch adds its newest versions and takes out those that they replace, also when it runs again after a stop."""
+    schema = "Id long, recorded string, source_file string, numbers struct<SalePrice: double>"
+    first = spark.createDataFrame([(1, "2020", "a", (10.0,)), (1, "2021", "a", (11.0,)), (2, "2020", "a", (20.0,)), (3, "2020", "a", None)], schema)
+    second = spark.createDataFrame([(1, "2019", "b", (9.0,)), (2, "2022", "b", None), (3, "2022", "b", (30.0,)), (4, "2022", "b", (40.0,))], schema)
+    versions = NewestVersions(str(tmp_path / "versions"), first.schema)
+
+    def changes(batch, number):
+        return sorted((r["weight"], r["numbers"]["SalePrice"]) for r in versions.apply(batch, number).collect())
+
+    for _ in range(2):
+        assert changes(first, 0) == [(1.0, 11.0), (1.0, 20.0)]
+    for _ in range(2):
+        assert changes(second, 1) == [(-1.0, 20.0), (1.0, 30.0), (1.0, 40.0)]
+    assert changes(second, 2) == []
