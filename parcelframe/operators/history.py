@@ -1,16 +1,17 @@
 """Version history of keyed records: repeats, current versions, upserts and conflicts.
 
 A record version is ordered by ``(recorded_at, source_file)``; the greatest
-one is current.  Choosing it is a ``max`` aggregate per key, which Spark
-pre-aggregates on the map side, so neither exact repeats nor a hot key reach
-a single task in full.  Merging is a union followed by that same reduction,
+one is current.  Most keys have one row, which needs no comparing: only rows
+whose key may occur again are shuffled.  Among them, choosing is a ``max``
+aggregate per key, which Spark pre-aggregates on the map side, so neither
+exact repeats nor a hot key reach a single task in full.  Merging is a union followed by that same reduction,
 which makes it commutative, associative and idempotent: drops can be merged
 one at a time, in any order, or all at once with the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions.names import quoted
@@ -18,6 +19,27 @@ from parcelframe.functions.names import quoted
 ORDER_COLUMNS = ("recorded_at", "source_file")
 
 
+#: Repeated keys are marked in this many bits (8 MB), which every task gets.
+MARKS = 1 << 26
+
+
+def split_by_repeats(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose key no other row has, and the rest.
+
+    Only a hash of each key is shuffled to find repeats.  Repeated ones are marked in a bit table of bounded size, so the rest may
+    also hold some rows that are alone with their key; the first part never holds two rows of one key.
+    """
+    hashed = F.xxhash64(*[F.col(quoted(k)) for k in keys])
+
+    def mark(value: Column) -> Column:
+        return F.pmod(value, F.lit(MARKS))
+
+    repeated = df.select(hashed.alias("__hash")).groupBy("__hash").count().filter("count > 1").select(mark(F.col("__hash")).alias("__mark"))
+    bits = repeated.groupBy(F.shiftright("__mark", 6).alias("__word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(__mark & 63 AS int))")).alias("__bits"))
+    is_marked = (F.shiftright(mark(hashed), 6) == F.col("__word")) & (F.getbit("__bits", mark(hashed).bitwiseAND(F.lit(63)).cast("int")) == 1)
+    return df.join(F.broadcast(bits), is_marked, "left_anti"), df.join(F.broadcast(bits), is_marked, "left_semi")
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (NULL equal to NULL) kept once."""
     return df.distinct()
@@ -36,10 +58,11 @@ def current_versions(
     if columns is not None:
         kept = [key, *order, *[c for c in columns if c != key and c not in order]]
         df = df.select(*[quoted(c) for c in kept])
+    single, rest = split_by_repeats(df, [key])
     others = [c for c in df.columns if c != key and c not in order]
     packed = F.struct(*[F.col(quoted(c)) for c in list(order) + others]).alias("__v")
-    best = df.groupBy(quoted(key)).agg(F.max(packed).alias("__v"))
-    return best.select(*[F.col(quoted(key)) if c == key else F.col(f"__v.{quoted(c)}") for c in df.columns])
+    best = rest.groupBy(quoted(key)).agg(F.max(packed).alias("__v"))
+    return single.unionByName(best.select(*[F.col(quoted(key)) if c == key else F.col(f"__v.{quoted(c)}").alias(c) for c in df.columns]))
 
 
 def upsert_latest(current: DataFrame, changes: DataFrame, key: str = "Id", order: tuple[str, ...] = ORDER_COLUMNS) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from parcelframe.operators.history import current_versions, merge_counts, merge_outcomes, upsert_latest
+from parcelframe.operators.history import current_versions, merge_counts, merge_outcomes, split_by_repeats, upsert_latest
 from parcelframe.plans import records
 from parcelframe.plans.inputs import house_records, refined_records
 from parcelframe.session import new_work_dir
@@ -120,3 +120,15 @@ def test_extra_columns_keep_their_order_of_appearance(spark):
     table = landing.table()
     assert table.columns[-3:] == ["Zeta", "Mid", "Alpha"]
     assert _rows(table.select("source_file", "Zeta", "Mid", "Alpha").fillna("-")) == [("a", "zeta", "-", "-"), ("b", "-", "mid", "alpha"), ("c", "-", "-", "-")]
+
+
+def test_only_repeated_keys_are_set_apart(spark):
+    """Of 3,000 keys, ten and the null one come again."""
+    rows = [(k, 0) for k in range(3000)] + [(k, 1) for k in range(10)] + [(None, 0), (None, 1)]
+    df = spark.createDataFrame(rows, "Id long, recorded_at int").withColumn("source_file", F.lit("a"))
+    single, rest = split_by_repeats(df, ["Id"])
+    assert single.count() + rest.count() == len(rows)
+    assert single.select("Id").distinct().count() == single.count() and 22 <= rest.count() < 50
+    assert single.join(rest.select("Id"), "Id").count() == 0
+    current = {r["Id"]: r["recorded_at"] for r in current_versions(df).collect()}
+    assert current == {**dict(rows), None: 1} and current_versions(df).count() == 3001
