@@ -92,8 +92,9 @@ def changed_columns(df: DataFrame, key: str = "Id", ignore: tuple[str, ...] = OR
 
     A version ignores ``ignore`` columns.  A column changed when its values are
     not all equal among the key's rows, NULL differing from any value.
-    Two aggregations: versions with their row counts, then per key.
+    Two aggregations over the keys with several rows: versions with their row counts, then per key.
     """
+    _, df = split_by_repeats(df, [key])
     value_cols = [c for c in df.columns if c != key and c not in ignore]
     stage1 = df.groupBy(quoted(key), *[quoted(c) for c in value_cols]).agg(
         F.count(F.lit(1)).alias("__rows"),

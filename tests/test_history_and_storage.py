@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from parcelframe.operators.history import current_versions, merge_counts, merge_outcomes, split_by_repeats, upsert_latest
+from parcelframe.operators.history import changed_columns, current_versions, merge_counts, merge_outcomes, split_by_repeats, upsert_latest
 from parcelframe.plans import records
 from parcelframe.plans.inputs import house_records, refined_records
 from parcelframe.session import new_work_dir
@@ -132,3 +132,12 @@ def test_only_repeated_keys_are_set_apart(spark):
     assert single.join(rest.select("Id"), "Id").count() == 0
     current = {r["Id"]: r["recorded_at"] for r in current_versions(df).collect()}
     assert current == {**dict(rows), None: 1} and current_versions(df).count() == 3001
+
+
+def test_conflicts_are_looked_for_among_repeated_ids_only(spark):
+    """The report of a table's repeated ids is that of the whole table."""
+    rows = [(k, "a", 1, 5) for k in range(500)] + [(1, "b", 2, 5), (2, "b", 2, 6), (3, "b", 2, None)]
+    df = spark.createDataFrame(rows, "Id long, source_file string, recorded_at int, price int")
+    report = changed_columns(df, ignore=("recorded_at", "source_file"))
+    assert _rows(report) == [(2, 2, 2, 1, 2, ["price"]), (3, 2, 2, 1, 2, ["price"])]
+    assert _rows(changed_columns(split_by_repeats(df, ["Id"])[1])) == _rows(report)
