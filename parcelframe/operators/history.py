@@ -40,9 +40,13 @@ def split_by_repeats(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFra
     return df.join(F.broadcast(bits), is_marked, "left_anti"), df.join(F.broadcast(bits), is_marked, "left_semi")
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (NULL equal to NULL) kept once."""
-    return df.distinct()
+def dedupe_rows(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows equal in every column (NULL equal to NULL) kept once.
+
+    ``keys`` names columns that tell most different rows apart; by default all do.
+    """
+    single, rest = split_by_repeats(df, keys or df.columns)
+    return single.unionByName(rest.distinct())
 
 
 def current_versions(

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelframe.operators.history import changed_columns, dedupe_rows, version_history
+from parcelframe.operators.history import ORDER_COLUMNS, changed_columns, dedupe_rows, version_history
 from parcelframe.plans.inputs import house_records
+from parcelframe.schema import ID_COLUMN
 from parcelframe.session import new_work_dir
 from parcelframe.sources.current_table import CurrentTable
 
 
 def dedupe_repeated_records(spark: SparkSession, folder: str) -> DataFrame:
     """Sale records with exact repeats removed; corrections stay."""
-    return dedupe_rows(house_records(spark, folder))
+    return dedupe_rows(house_records(spark, folder), [ID_COLUMN, *ORDER_COLUMNS])
 
 
 def current_house_records(spark: SparkSession, folder: str) -> DataFrame:

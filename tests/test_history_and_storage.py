@@ -1,10 +1,11 @@
 """Version history laws and table writes."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from parcelframe.operators.history import changed_columns, current_versions, merge_counts, merge_outcomes, split_by_repeats, upsert_latest
+from parcelframe.operators.history import changed_columns, current_versions, dedupe_rows, merge_counts, merge_outcomes, split_by_repeats, upsert_latest
 from parcelframe.plans import records
 from parcelframe.plans.inputs import house_records, refined_records
 from parcelframe.session import new_work_dir
@@ -134,6 +135,13 @@ def test_only_repeated_keys_are_set_apart(spark):
     assert current == {**dict(rows), None: 1} and current_versions(df).count() == 3001
 
 
+def test_copies_are_dropped_and_corrections_stay(spark):
+    rows = [(1, "a", 10), (1, "a", 10), (1, "a", None), (2, None, None), (2, None, None), (3, "c", 30)]
+    df = spark.createDataFrame(rows, "Id long, file string, price int")
+    for keys in (None, ["Id"], ["Id", "file"]):
+        assert Counter(tuple(r) for r in dedupe_rows(df, keys).collect()) == Counter(set(rows))
+
+
 def test_conflicts_are_looked_for_among_repeated_ids_only(spark):
     """The report of a table's repeated ids is that of the whole table."""
     rows = [(k, "a", 1, 5) for k in range(500)] + [(1, "b", 2, 5), (2, "b", 2, 6), (3, "b", 2, None)]
