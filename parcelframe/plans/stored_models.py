@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelframe.functions.typeclass import type_class
 from parcelframe.operators.cleaning import refine_numeric_text
 from parcelframe.operators.features import feature_array
-from parcelframe.operators.history import ORDER_COLUMNS
+from parcelframe.operators.history import ORDER_COLUMNS, split_by_repeats
 from parcelframe.operators.moments import collect_grouped_moments
 from parcelframe.operators.regression import LinearModel, model_from_moments
 from parcelframe.plans.inputs import HOMES_TO_PRICE, house_records, model_features
@@ -22,14 +22,19 @@ from parcelframe.sources.model_store import ModelStore
 def sales_known_by_year(records: DataFrame, years: list[int]) -> DataFrame:
     """For each year, every sale's version that was current when the year began, with ``model_year``.
 
-    One aggregate per sale finds the versions of all years, so the records are shuffled once whatever the number of years.
+    A sale recorded once is known from the next year on.  For the others, one aggregate per sale finds the versions of all
+    years, so they are shuffled once whatever the number of years.
     """
+    single, repeated = split_by_repeats(records, [ID_COLUMN])
     numbers = [f.name for f in records.schema.fields if type_class(f.dataType) in ("integer", "floating") and f.name != ID_COLUMN]
-    version = F.struct(*ORDER_COLUMNS, *numbers, *NUMERIC_TEXT_COLUMNS)
-    known = [F.max(F.when(F.col("recorded_at") < F.make_timestamp_ntz(F.lit(y), *[F.lit(x) for x in (1, 1, 0, 0, 0)]), version)).alias(str(y)) for y in years]
-    versions = records.groupBy(ID_COLUMN).agg(*known)
+    columns = [*ORDER_COLUMNS, *numbers, *NUMERIC_TEXT_COLUMNS]
+    in_time = {y: F.col("recorded_at") < F.make_timestamp_ntz(F.lit(y), *[F.lit(x) for x in (1, 1, 0, 0, 0)]) for y in years}
+    since = F.explode(F.array_compact(F.array(*[F.when(known, F.lit(y)) for y, known in in_time.items()]))).alias("model_year")
+    once = single.select(ID_COLUMN, since, *columns)
+    known = [F.max(F.when(known, F.struct(*columns))).alias(str(y)) for y, known in in_time.items()]
+    versions = repeated.groupBy(ID_COLUMN).agg(*known)
     each = F.explode(F.array(*[F.struct(F.lit(y).alias("model_year"), F.col(str(y)).alias("version")) for y in years])).alias("known")
-    return versions.select(ID_COLUMN, each).filter("known.version IS NOT NULL").select(ID_COLUMN, "known.model_year", "known.version.*")
+    return once.unionByName(versions.select(ID_COLUMN, each).filter("known.version IS NOT NULL").select(ID_COLUMN, "known.model_year", "known.version.*"))
 
 
 def fit_models_by_year(records: DataFrame, years: list[int], store: ModelStore) -> None:

@@ -12,12 +12,12 @@ from parcelframe.operators.splitting import keyed_split_flag
 from parcelframe.plans.drops import read_house_csv, validate_csv_lines
 from parcelframe.plans.model_from_drops import MODEL_NAME, train_from_lines
 from parcelframe.plans.scoring import fit_sales, price_requests
-from parcelframe.plans.stored_models import fit_models_by_year, price_by_year
+from parcelframe.plans.stored_models import fit_models_by_year, price_by_year, sales_known_by_year
 from parcelframe.operators.cleaning import refine_numeric_text
 from parcelframe.operators.history import current_versions
 from parcelframe.plans.inputs import model_features
 from parcelframe.plans.price_model import model_rows
-from parcelframe.schema import LABEL_COLUMN
+from parcelframe.schema import LABEL_COLUMN, NUMERIC_TEXT_COLUMNS
 from parcelframe.sources.model_store import ModelStore
 from parcelframe.sources.releases import Releases
 from parcelframe.streaming.training import NewestVersions, stream_train_model
@@ -109,3 +109,11 @@ def test_a_repeated_batch_changes_the_fit_once(spark, tmp_path):
     for _ in range(2):
         assert changes(second, 1) == [(-1.0, 20.0), (1.0, 30.0), (1.0, 40.0)]
     assert changes(second, 2) == []
+
+
+def test_sales_recorded_once_are_known_from_the_next_year_on(spark):
+    rows = [(1, "2019-05-01", 10), (2, "2019-05-01", 20), (2, "2020-05-01", 21), (3, "2021-01-01", 30)]
+    df = spark.createDataFrame(rows, "Id long, at string, SalePrice int").withColumn("recorded_at", F.col("at").cast("timestamp_ntz")).drop("at")
+    records = df.withColumn("source_file", F.lit("a")).select("*", *[F.lit("NA").alias(c) for c in NUMERIC_TEXT_COLUMNS])
+    known = sales_known_by_year(records, [2019, 2020, 2021])
+    assert sorted(tuple(r) for r in known.select("Id", "model_year", "SalePrice").collect()) == [(1, 2020, 10), (1, 2021, 10), (2, 2020, 20), (2, 2021, 21)]
