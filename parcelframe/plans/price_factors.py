@@ -15,7 +15,7 @@ from parcelframe.plans.inputs import house_records, model_features
 from parcelframe.plans.neighborhoods import with_neighborhood
 from parcelframe.plans.price_model import model_rows
 from parcelframe.schema import LABEL_COLUMN, NUMERIC_TEXT_COLUMNS, SALE_RECORD_FIELDS
-from parcelframe.session import checkpointed
+from parcelframe.session import stored
 
 NEIGHBORHOOD = "Neighborhood"
 NOT_CATEGORIES = [*NUMERIC_TEXT_COLUMNS, "Remarks"]
@@ -26,14 +26,14 @@ def complete_current_sales(spark: SparkSession, folder: str, texts: list[str]) -
     """Current sales with every model feature and a price, the named text columns beside them, and the features' names.
 
     ``Neighborhood`` holds the listed code that its text matches, or NULL.  The rows come out of a shuffle and are read several
-    times, so they are checkpointed.
+    times, so they are stored.
     """
     records = house_records(spark, folder)
     numbers = [f.name for f in records.schema.fields if f.dataType.typeName() in ("integer", "long", "double", "float", "short")]
     sales = refine_numeric_text(current_versions(records, columns=[*numbers, *NUMERIC_TEXT_COLUMNS, *texts]))
     features = model_features(sales)
     rows = with_neighborhood(spark, folder, model_rows(sales, features)).withColumnRenamed("neighborhood", NEIGHBORHOOD)
-    return checkpointed(rows.select(*features, LABEL_COLUMN, *texts)), features
+    return stored(rows.select(*features, LABEL_COLUMN, *texts)), features
 
 
 def values_in(df: DataFrame, columns: list[str]) -> dict[str, list[str | None]]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.operators.cross_products import Terms, as_moments, cross_products
 from parcelframe.operators.linear_terms import solve_terms
-from parcelframe.plans.price_factors import TEXT_COLUMNS, quality_adjusted_price_index, select_price_features
+from parcelframe.plans.price_factors import TEXT_COLUMNS, complete_current_sales, quality_adjusted_price_index, select_price_features
 from parcelframe.plans.sql_parts import FEATURE_COLUMNS, NORMALIZE, RECORD_COLUMNS, all_valid, refined_cte
 
 
@@ -115,3 +115,10 @@ def test_no_sales(spark, small_dir, tmp_path):
     spark.read.parquet(os.path.join(small_dir, "neighborhoods.parquet")).write.parquet(str(tmp_path / "neighborhoods.parquet"))
     assert select_price_features(spark, str(tmp_path)).isEmpty()
     assert quality_adjusted_price_index(spark, str(tmp_path)).isEmpty()
+
+
+def test_sales_are_stored_by_column(spark, small_dir):
+    """Passes over the current sales read Parquet files, and of these only the columns that they need."""
+    sales, features = complete_current_sales(spark, small_dir, TEXT_COLUMNS)
+    assert sales.count() and all(f.endswith(".parquet") for f in sales.inputFiles()) and sales.inputFiles()
+    assert sales.columns == [*features, "SalePrice", *TEXT_COLUMNS]
