@@ -64,3 +64,16 @@ def test_words_in_remarks(spark, odd_dir):
         error = np.std(rs, ddof=1) / len(rs) ** 0.5 if len(rs) > 1 else None
         assert found[word]["n_sales"] == len(rs) and found[word]["mean_residual"] == pytest.approx(np.mean(rs), abs=1e-3)
         assert found[word]["standard_error"] == (None if error is None else pytest.approx(error, abs=1e-3))
+
+
+def test_a_few_passes_find_the_robust_model(spark):
+    """A third of the prices are far too high, made up for the test."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(0, 1, (3000, 2))
+    y = 50 + x @ [5.0, -3.0] + rng.normal(0, 1, 3000) + np.where(rng.random(3000) < 0.33, 8 + 6 * np.abs(x[:, 0]), 0)
+    rows = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "a double, b double, y double").cache()
+    model, limit = robust.fit_robust_regression(rows, "y", ["a", "b"], max_passes=6)
+    r = y - model.intercept - x @ model.coefficients
+    # At the least sum of losses, the bounded residuals have no part along any term.
+    assert np.abs(np.column_stack([np.ones(3000), x]).T @ np.clip(r, -limit, limit)).max() < 1e-9 * limit * 3000
+    rows.unpersist()
