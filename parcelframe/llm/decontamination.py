@@ -74,18 +74,23 @@ def item_words(items: DataFrame) -> DataFrame:
     return split.select("item", "item_id", F.transform("words", F.lower).alias("asked"), "kinds", F.expr(slots).alias("slots"))
 
 
-def alignments(docs: DataFrame, items: DataFrame, words: DataFrame) -> DataFrame:
-    """Documents and items with equal windows at one ``distance``: the item's ``places`` of all and of ``verbatim`` ones.
+def item_windows(items: DataFrame, words: DataFrame) -> DataFrame:
+    """A row for each window of the items: its ``hash``, its ``place`` and whether it stands for the ``same`` words or for a template.
 
     Templates with less than half of their words left are matched as they are only: there, too much would look alike.
     """
     telling = f"size(filter(slice(kinds, place + 1, {WINDOW}), k -> NOT k RLIKE '^[0-9]')) BETWEEN {WINDOW // 2} AND {WINDOW - 1}"
-    windows = with_windows(items.select("item", "text")).join(words, "item")
-    of_items = [
-        windows.select("item", F.size("asked").alias("item_words"), "kinds", F.posexplode(kind).alias("place", "hash"), F.lit(kind == "plain").alias("same"))
-        for kind in ("plain", "template")
-    ]
-    sides = of_items[0].union(of_items[1].filter(telling)).drop("kinds")
+    # Both kinds are exploded as one list: exploding a column makes Spark filter by it first, with all its steps written out again and again.
+    windows = with_windows(items.select("item", "text")).join(words, "item").select(
+        "item", F.size("asked").alias("item_words"), "kinds", F.posexplode(F.concat("plain", "template")).alias("at", "hash"), F.size("plain").alias("n")
+    )
+    placed = windows.select("item", "item_words", "kinds", (F.col("at") % F.col("n")).alias("place"), "hash", (F.col("at") < F.col("n")).alias("same"))
+    return placed.filter(F.col("same") | F.expr(telling)).drop("kinds")
+
+
+def alignments(docs: DataFrame, items: DataFrame, words: DataFrame) -> DataFrame:
+    """Documents and items with equal windows at one ``distance``: the item's ``places`` of all and of ``verbatim`` ones."""
+    sides = item_windows(items, words)
     of_docs = with_windows(docs.select("doc_id", "text")).select("doc_id", F.posexplode(F.concat("plain", "template")).alias("at", "hash"), F.size("plain").alias("n"))
     found = of_docs.join(stored_small_side(sides), "hash").withColumn("distance", F.col("at") % F.col("n") - F.col("place"))
     return (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.llm.blocks import tidy
 from parcelframe.llm.text_arrays import FACTOR, Words, mix, slices, spread_values, windows
-from parcelframe.session import new_work_dir
+from parcelframe.session import new_work_dir, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -148,9 +148,11 @@ def connected(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for the nodes of ``edges`` (``a``, ``b``; not equal).
 
     Alternating star steps: each node's larger neighbours, then its smaller ones, are linked to the smallest
-    instead.  Edges only get fewer, until each node is linked to its component's smallest alone.
+    instead.  Edges only get fewer, until each node is linked to its component's smallest alone.  A step reads its edges
+    many times, so they are stored before the first one too.
     """
     spark, before = edges.sparkSession, None
+    edges = stored(edges.select("a", "b"))
     while True:
         both = edges.select("a", "b").union(edges.select("b", "a")).distinct()
         larger = beside_least(both).filter("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcelframe.llm.decontamination import find_contaminated
+from parcelframe.llm.blocks import stored_small_side
+from parcelframe.llm.decontamination import find_contaminated, item_windows, item_words
 
 NAMES = "Anna Ben Carla Dan Eva Finn Gina Hugo Ida Jan Kim Leo".split()
 
@@ -60,3 +62,11 @@ def test_empty_tables_null_ids_and_further_columns(spark, which):
     docs, items = (spark.createDataFrame([(None, item, "h", "i")], f"{name} long, text string, hash string, item string") for name in ("doc_id", "item_id"))
     assert find_contaminated(docs, items).collect()[0]["n_windows"] == 23
     assert find_contaminated(docs.limit(0) if which == "documents" else docs, items.limit(0) if which == "benchmark" else items).count() == 0
+
+
+def test_windows_of_items_split_each_text_once(spark, capsys):
+    items = spark.createDataFrame([(1, "The river runs past 2 old towns before it turns south to the sea.")], "item long, text string").withColumn("item_id", F.col("item"))
+    found = item_windows(items, stored_small_side(item_words(items)))
+    assert found.filter("same").count() == 7
+    found.explain()
+    assert capsys.readouterr().out.count("split(") == 1
